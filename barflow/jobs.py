@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barflow.operators import clean, dedupe, merge
+from barflow.operators import analytics, approx, audits, clean, dedupe, merge, models, monitoring
 from barflow.schema import BAR_COLUMNS
 from barflow.sources import responses as resp
 from barflow.sources.tables import Tables, preview
@@ -132,3 +132,172 @@ def preview_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return t.bar_history.unionByName(t.bar_staging, allowMissingColumns=True).select(*BAR_COLUMNS)
+
+
+# Market analytics ---------------------------------------------------------------------------
+
+
+def daily_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_ohlcv(Tables(spark, tables_dir).bar_history)
+
+
+def daily_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_vwap(Tables(spark, tables_dir).bar_history)
+
+
+def most_active_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.most_active_symbols(Tables(spark, tables_dir).bar_history)
+
+
+def top_volume_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_volume_minutes(Tables(spark, tables_dir).bar_history)
+
+
+def minute_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.minute_returns(_latest_batch(spark, tables_dir))
+
+
+def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rolling_volatility(minute_returns(spark, tables_dir))
+
+
+def forward_fill_session_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.forward_fill_session_bars(_latest_batch(spark, tables_dir))
+
+
+def excess_return_vs_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.excess_return_vs_index(minute_returns(spark, tables_dir))
+
+
+# Audits of stored and delivered bars --------------------------------------------------------
+
+
+def date_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.date_partition_profile(Tables(spark, tables_dir).bar_history)
+
+
+def distinct_keys_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.distinct_keys_per_date(Tables(spark, tables_dir).bar_history)
+
+
+def history_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.history_duplicate_keys(Tables(spark, tables_dir).bar_history)
+
+
+def open_price_defect_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.open_price_defect_scan(Tables(spark, tables_dir).bar_history)
+
+
+def bar_sanity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.bar_sanity_violations(Tables(spark, tables_dir).bar_history)
+
+
+def average_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.average_consistency_check(Tables(spark, tables_dir).bar_history)
+
+
+def minute_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.minute_coverage(Tables(spark, tables_dir).bar_history)
+
+
+def missing_session_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.missing_session_minutes(Tables(spark, tables_dir).bar_history)
+
+
+def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audits.stale_symbols(t.watchlist, t.bar_history)
+
+
+def bar_corrections_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    records = _records(spark, tables_dir)
+    return audits.bar_corrections_audit(clean.clean_records(records, keep_position=True))
+
+
+def compat_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.compat_divergence(_latest_batch(spark, tables_dir), Tables(spark, tables_dir).bar_history)
+
+
+# Runs, responses and watchlist --------------------------------------------------------------
+
+
+def missed_run_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.missed_run_days(Tables(spark, tables_dir).fetch_runs)
+
+
+def run_retry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.run_retry_summary(Tables(spark, tables_dir).fetch_runs)
+
+
+def skipped_responses_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.skipped_responses_report(Tables(spark, tables_dir).responses)
+
+
+def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.response_status_summary(Tables(spark, tables_dir).responses)
+
+
+def response_body_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.response_body_profile(resp.usable_responses(Tables(spark, tables_dir).responses))
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.late_deliveries(resp.usable_responses(Tables(spark, tables_dir).responses))
+
+
+def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    usable = resp.usable_responses(Tables(spark, tables_dir).responses)
+    return monitoring.schema_drift_report(resp.record_field_names(usable))
+
+
+def watchlist_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.watchlist_validation(Tables(spark, tables_dir).watchlist)
+
+
+def symbols_never_delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return monitoring.symbols_never_delivered(t.watchlist, t.responses)
+
+
+def unlisted_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return monitoring.unlisted_deliveries(t.watchlist, t.responses)
+
+
+def run_symbol_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return monitoring.run_symbol_gaps(t.fetch_runs, t.watchlist, t.responses)
+
+
+# Approximate statistics ---------------------------------------------------------------------
+
+
+def approx_distinct_symbols_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_symbols_per_date(clean_bars(spark, tables_dir))
+
+
+def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_volume_quantiles(Tables(spark, tables_dir).bar_history)
+
+
+def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deliveries = Tables(spark, tables_dir).responses.select("delivery", "symbol", "latency_ms")
+    return approx.approx_latency_percentiles(deliveries.dropDuplicates(["delivery"]))
+
+
+def approx_heavy_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deliveries = Tables(spark, tables_dir).responses.select("delivery", "symbol")
+    return approx.approx_heavy_symbols(deliveries.dropDuplicates(["delivery"]))
+
+
+# Learned profiles ---------------------------------------------------------------------------
+
+
+def volume_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    profile = models.fit_volume_profile(Tables(spark, tables_dir).bar_history)
+    return models.score_volume_anomalies(profile, _latest_batch(spark, tables_dir))
+
+
+def response_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return models.fit_failure_model(monitoring.classified(t.responses), t.fetch_runs)

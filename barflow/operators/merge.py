@@ -132,16 +132,22 @@ def insert_unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str] =
 
 
 def change_summary(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-    """Per date: target rows updated, source rows inserted, target rows left untouched."""
-    marked = merged_with_markers(target, source, DEFAULT_UPDATES, keys)
+    """Per date: target rows updated, source rows inserted, target rows left untouched.
+
+    Counts are of rows, as defined by key equality, so they stay well defined even when the
+    source repeats a key: source keys are first reduced to (key, copies).
+    """
+    source_keys = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
+    target_rows = target.select(*keys, F.lit(True).alias("_in_t"))
+    joined = target_rows.join(source_keys, on=list(keys), how="full_outer")
     in_t = F.col("_in_t").isNotNull()
-    in_s = F.col("_in_s").isNotNull()
+    in_s = F.col("_copies").isNotNull()
 
-    def count_if(cond: Column) -> Column:
-        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("bigint")
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
 
-    return marked.groupBy("date").agg(
-        count_if(in_t & in_s).alias("updated_rows"),
-        count_if(in_s & ~in_t).alias("inserted_rows"),
-        count_if(in_t & ~in_s).alias("untouched_rows"),
+    return joined.groupBy("date").agg(
+        total(F.when(in_t & in_s, 1).otherwise(0)).alias("updated_rows"),
+        total(F.when(in_s & ~in_t, F.col("_copies")).otherwise(0)).alias("inserted_rows"),
+        total(F.when(in_t & ~in_s, 1).otherwise(0)).alias("untouched_rows"),
     )
