@@ -8,12 +8,20 @@ folder under the session's checkpoint directory and return what they read back.
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid as _uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as _F
 
 from barflow.operators import analytics, approx, audits, clean, dedupe, merge, models, monitoring
 from barflow.schema import BAR_COLUMNS
 from barflow.sources import responses as resp
-from barflow.sources.tables import Tables, preview
+from barflow.plans.ingest import BarStore, ingest, materialize_batch
+from barflow.session import new_scratch_dir
+from barflow.sinks import tables as sink
+from barflow.sinks.upsert import staged_upsert as _staged_upsert
+from barflow.sources.tables import Tables, preview, read_bars
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,3 +309,107 @@ def volume_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def response_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return models.fit_failure_model(monitoring.classified(t.responses), t.fetch_runs)
+
+
+# Tables, layout and loads -------------------------------------------------------------------
+
+
+
+
+def _new_store(spark: SparkSession, history: DataFrame | None) -> BarStore:
+    """A fresh target and staging table; the target starts as ``history`` in clustered layout."""
+    root = new_scratch_dir(spark, "store")
+    name = _uuid.uuid4().hex[:12]
+    store = BarStore(f"bars_{name}", f"{root}/target", f"bars_staging_{name}", f"{root}/staging")
+    if history is not None:
+        sink.clustered_write(history, store.target_path, mode="errorifexists")
+    return store
+
+
+def create_bar_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ensure the target and staging tables; the existing target holds bar_history."""
+    store = _new_store(spark, Tables(spark, tables_dir).bar_history)
+    store.ensure(spark)
+    store.ensure(spark)
+    return store.target(spark)
+
+
+def write_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write bar_history to a new named table, then append bar_staging to it by name."""
+    t = Tables(spark, tables_dir)
+    name = f"bars_{_uuid.uuid4().hex[:12]}"
+    sink.write_table(t.bar_history, name, mode="replace", location=new_scratch_dir(spark, "table"))
+    sink.write_table(t.bar_staging, name, mode="append")
+    return sink.read_table(spark, name)
+
+
+def reload_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the staging table's rows (initially bar_staging) with the cleaned batch."""
+    t = Tables(spark, tables_dir)
+    store = _new_store(spark, None)
+    sink.write_table(t.bar_staging, store.staging_table, mode="replace", location=store.staging_path)
+    batch = materialize_batch(spark, clean.clean_records(_records(spark, tables_dir)))
+    sink.reload_staging(spark, batch, store.staging_table)
+    return store.staging(spark)
+
+
+def clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite bar_history partitioned by date, clustered by symbol and sorted by minute."""
+    path = f"{new_scratch_dir(spark, 'clustered')}/bars"
+    sink.clustered_write(Tables(spark, tables_dir).bar_history, path, mode="errorifexists")
+    return read_bars(spark, path)
+
+
+def staged_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate bar_staging and merge it into a store holding bar_history."""
+    t = Tables(spark, tables_dir)
+    store = _new_store(spark, t.bar_history)
+    _staged_upsert(spark, t.bar_staging, store.target_path)
+    return read_bars(spark, store.target_path)
+
+
+def _ingest(spark, tables_dir, updates=merge.DEFAULT_UPDATES, responses=None, record_filter=None):
+    t = Tables(spark, tables_dir)
+    store = _new_store(spark, t.bar_history)
+    landed = t.responses if responses is None else responses
+    return ingest(spark, landed, store, updates=updates, record_filter=record_filter).target
+
+
+def ingest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All landed responses cleaned, reduced to the latest delivery per bar and upserted."""
+    return _ingest(spark, tables_dir)
+
+
+def ingest_bars_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest with the historical update rule (open_price from the delivered low)."""
+    return _ingest(spark, tables_dir, updates=merge.COMPAT_UPDATES)
+
+
+def _scheduled_run_id(spark: SparkSession, tables_dir: str, logical_date: _dt.date):
+    rows = (
+        Tables(spark, tables_dir)
+        .fetch_runs.where((_F.col("logical_date") == _F.lit(logical_date)) & (_F.col("state") == "success"))
+        .select("run_id")
+        .collect()
+    )
+    if len(rows) != 1:
+        raise ValueError(f"expected one successful run for {logical_date}, found {len(rows)}")
+    return rows[0]["run_id"]
+
+
+def ingest_one_run(spark: SparkSession, tables_dir: str, logical_date: _dt.date = _dt.date(2024, 4, 2)) -> DataFrame:
+    """Load the responses of the successful fetch run of ``logical_date`` as one batch."""
+    run = _scheduled_run_id(spark, tables_dir, logical_date)
+    responses = Tables(spark, tables_dir).responses.where(_F.col("run_id") == _F.lit(run))
+    return _ingest(spark, tables_dir, responses=responses)
+
+
+def backfill_dates(
+    spark: SparkSession,
+    tables_dir: str,
+    first: _dt.date = _dt.date(2024, 3, 28),
+    last: _dt.date = _dt.date(2024, 4, 3),
+) -> DataFrame:
+    """Re-ingest landed bars dated ``first`` to ``last`` inclusive; other dates stay as stored."""
+    in_range = _F.col("date").between(_F.lit(first), _F.lit(last))
+    return _ingest(spark, tables_dir, record_filter=in_range)

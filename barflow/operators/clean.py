@@ -132,10 +132,11 @@ def parse_keys(records: DataFrame) -> DataFrame:
         F.lit(" seq "),
         F.col("seq").cast("string"),
     )
+    fail = F.raise_error(message)
     return records.select(
         *POSITION,
-        F.when(bad, F.raise_error(message)).otherwise(date).alias("date"),
-        minute.alias("minute"),
+        F.when(bad, fail).otherwise(date).alias("date"),
+        F.when(bad, fail).otherwise(minute).alias("minute"),
     )
 
 
@@ -158,25 +159,33 @@ def drop_empty_bars(records: DataFrame) -> DataFrame:
     return fill_nulls(records.where(_kept()))
 
 
-def _conformed_columns() -> list[Column]:
+def _conformed_columns() -> list[tuple[str, Column]]:
     return [
-        F.col("symbol").alias("Ticker"),
-        parse_feed_date(F.col("date")).alias("date"),
-        parse_feed_minute(F.col("minute")).alias("minute"),
-        _filled_label().alias("label"),
-    ] + [_stored(f).alias(stored_name(f)) for f in FEED_MEASURES]
+        ("Ticker", F.col("symbol")),
+        ("date", parse_feed_date(F.col("date"))),
+        ("minute", parse_feed_minute(F.col("minute"))),
+        ("label", _filled_label()),
+    ] + [(stored_name(f), _stored(f)) for f in FEED_MEASURES]
 
 
 def clean_records(records: DataFrame, keep_position: bool = False) -> DataFrame:
     """Records to stored bars: tag, rename, parse, coerce, fill, drop empty, round.
 
     The filter raises on the first invalid record, so no output is produced when any record
-    fails validation. With ``keep_position`` the result also carries delivery and seq.
+    fails validation. Every output column repeats the check: a predicate that the optimizer
+    pushes below the filter (such as an inferred ``isnotnull`` on a key before a join) then
+    still evaluates it, so no invalid record can be dropped silently. With ``keep_position``
+    the result also carries delivery and seq.
     """
     reasons = validation_reasons()
-    checked = records.where(F.when(F.size(reasons) > 0, _fail_on_invalid(reasons)).otherwise(_kept()))
+    invalid = F.size(reasons) > 0
+    fail = _fail_on_invalid(reasons)
+    checked = records.where(F.when(invalid, fail).otherwise(_kept()))
     position = [F.col(c) for c in POSITION] if keep_position else []
-    return checked.select(*position, *_conformed_columns())
+    return checked.select(
+        *position,
+        *[F.when(invalid, fail).otherwise(expr).alias(name) for name, expr in _conformed_columns()],
+    )
 
 
 def conform_schema(records: DataFrame) -> DataFrame:
