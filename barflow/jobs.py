@@ -17,11 +17,15 @@ from pyspark.sql import functions as _F
 from barflow.operators import analytics, approx, audits, clean, dedupe, merge, models, monitoring
 from barflow.schema import BAR_COLUMNS
 from barflow.sources import responses as resp
+from barflow.plans import replay
 from barflow.plans.ingest import BarStore, ingest, materialize_batch
 from barflow.session import new_scratch_dir
 from barflow.sinks import tables as sink
 from barflow.sinks.upsert import staged_upsert as _staged_upsert
 from barflow.sources.tables import Tables, preview, read_bars
+from barflow.streaming import ingest as stream_ingest
+from barflow.streaming import monitors
+from barflow.streaming.source import response_stream
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,3 +417,59 @@ def backfill_dates(
     """Re-ingest landed bars dated ``first`` to ``last`` inclusive; other dates stay as stored."""
     in_range = _F.col("date").between(_F.lit(first), _F.lit(last))
     return _ingest(spark, tables_dir, record_filter=in_range)
+
+
+# Streaming ----------------------------------------------------------------------------------
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed responses into a store that starts as bar_history."""
+    t = Tables(spark, tables_dir)
+    store = _new_store(spark, t.bar_history)
+    work = new_scratch_dir(spark, "incremental")
+    stream_ingest.incremental_ingest(
+        spark, t.path("responses"), store.target_path, f"{work}/versions", f"{work}/checkpoint"
+    )
+    return read_bars(spark, store.target_path)
+
+
+def incremental_ingest_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay deliveries run by run under the historical update rule into the stored history."""
+    t = Tables(spark, tables_dir)
+    store = _new_store(spark, t.bar_history)
+    source = materialize_batch(spark, replay.replay_source(t.responses))
+    _staged_upsert(spark, source, store.target_path, updates=merge.COMPAT_UPDATES, validate=False)
+    return read_bars(spark, store.target_path)
+
+
+def stream_clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned bars of every landed response appended once to a bar log."""
+    t = Tables(spark, tables_dir)
+    work = new_scratch_dir(spark, "bar-log")
+    stream = monitors.bar_log(response_stream(spark, t.path("responses")))
+    monitors.run_append(stream, f"{work}/log", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/log").select("delivery", "seq", *BAR_COLUMNS)
+
+
+def stream_response_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    work = new_scratch_dir(spark, "response-health")
+    stream = monitors.response_health(response_stream(spark, t.path("responses")))
+    monitors.run_complete(stream, f"{work}/table", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/table").select("hour", "outcome", "responses")
+
+
+def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    work = new_scratch_dir(spark, "minute-counts")
+    stream = monitors.minute_counts(response_stream(spark, t.path("responses")))
+    monitors.run_update(stream, f"{work}/table", f"{work}/checkpoint", ["Ticker", "date"])
+    return spark.read.parquet(f"{work}/table").select("Ticker", "date", "minutes", "deliveries")
+
+
+def stream_latest_bar_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    work = new_scratch_dir(spark, "latest-bar")
+    stream = monitors.latest_bar_per_symbol(response_stream(spark, t.path("responses")))
+    monitors.run_complete(stream, f"{work}/table", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/table").select(*BAR_COLUMNS, "delivery")

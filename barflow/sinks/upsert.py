@@ -108,3 +108,39 @@ def staged_upsert(
         spark.catalog.recoverPartitions(table_name)
         spark.catalog.refreshTable(table_name)
     return dates
+
+
+def replace_keys(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    partition_column: str = "date",
+) -> None:
+    """Make the table at ``path`` hold ``updates`` for their keys, keeping all other rows.
+
+    Only the partitions that ``updates`` touches are read and rewritten. ``updates`` must hold
+    each key once and should be materialized.
+    """
+    columns = updates.columns
+    parts = [r[partition_column] for r in updates.select(partition_column).distinct().collect()]
+    if not parts:
+        return
+    if fs.exists(spark, path):
+        current = spark.read.parquet(path).select(*columns).where(F.col(partition_column).isin(parts))
+        kept = current.join(updates.select(*keys), on=keys, how="left_anti")
+        rows = kept.unionByName(updates)
+    else:
+        rows = updates
+    folder = f"{pending_root(spark, path)}/{run_id()}"
+    rows.write.partitionBy(partition_column).parquet(folder)
+    fs.write_text(spark, f"{folder}/{READY}", "")
+    (
+        spark.read.parquet(folder)
+        .select(*columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_column)
+        .parquet(path)
+    )
+    fs.write_text(spark, f"{folder}/{COMMITTED}", "")
