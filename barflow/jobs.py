@@ -90,6 +90,10 @@ def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.clean_records(_records(spark, tables_dir))
 
 
+def coercion_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean.coercion_quarantine(_records(spark, tables_dir))
+
+
 def validate_bar_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.validate_records(_records(spark, tables_dir))
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from barflow.functions import (
     decimal_text_to_double,
     fill_measure,
+    is_finite_decimal_text,
     parse_feed_date,
     parse_feed_minute,
     to_stored_decimal,
@@ -197,3 +198,22 @@ def assert_bar_columns(df: DataFrame) -> DataFrame:
     """Select the 12 bar columns in stored order."""
     return df.select(*BAR_COLUMNS)
 
+
+
+def coercion_quarantine(records: DataFrame) -> DataFrame:
+    """Every delivered measure whose non-null text is not a finite decimal number.
+
+    These are the values coercion turns into null and filling stores as 0: 'NaN', empty text,
+    'n/a', '-', infinities and the like. One row per record and field, in feed naming.
+    """
+    flagged = [
+        F.when(
+            F.col(f).isNotNull() & ~is_finite_decimal_text(F.col(f)),
+            F.struct(F.lit(f).alias("field"), F.col(f).alias("raw_value")),
+        )
+        for f in FEED_MEASURES
+    ]
+    bad = F.filter(F.array(*flagged), lambda x: x.isNotNull())
+    return records.select(*POSITION, "symbol", F.explode(bad).alias("q")).select(
+        *POSITION, "q.field", "symbol", "q.raw_value"
+    )

@@ -138,3 +138,13 @@ WITH c AS (
 )
 SELECT Ticker, date, minute, label, {", ".join(_STORED_NAMES)}, delivery FROM c WHERE rn = 1
 """
+
+COERCION_QUARANTINE = f"""
+WITH r AS ({RECORDS}),
+u AS (
+  {" UNION ALL ".join(f"SELECT delivery, seq, symbol, '{c}' AS field, {c} AS raw_value FROM r" for c in _FEED)}
+)
+SELECT delivery, seq, field, symbol, raw_value FROM u
+WHERE raw_value IS NOT NULL
+  AND NOT coalesce(regexp_full_match(raw_value, {_NUM}) AND isfinite(TRY_CAST(raw_value AS DOUBLE)), false)
+"""

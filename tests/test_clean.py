@@ -15,6 +15,7 @@ CASES = [
     ("conform_schema", clean_sql.CONFORM_SCHEMA),
     ("clean_bars", clean_sql.CLEAN_BARS),
     ("dedupe_latest_delivery", clean_sql.DEDUPE_LATEST_DELIVERY),
+    ("coercion_quarantine", clean_sql.COERCION_QUARANTINE),
 ]
 
 
