@@ -17,23 +17,32 @@ SPECIAL_NUMBER_WORDS = ("NaN", "Infinity", "-Infinity")
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 COMPACT_DATE = r"^[0-9]{8}$"
-CLOCK_MINUTE = r"^([0-9]{1,2}):([0-9]{2})$"
+# 24-hour H:mm or HH:mm, hour 0 to 23 and minute 0 to 59.
+CLOCK_MINUTE = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
 
 
 def parse_feed_date(text: Column) -> Column:
-    """``yyyy-MM-dd`` or ``yyyyMMdd`` naming a real calendar day, as a date; otherwise null."""
-    return (
-        F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
-        .when(text.rlike(COMPACT_DATE), F.try_to_date(text, "yyyyMMdd"))
+    """``yyyy-MM-dd`` or ``yyyyMMdd`` naming a real calendar day, as a date; otherwise null.
+
+    The compact form is rewritten to the ISO form; the cast rejects impossible days.
+    """
+    iso = (
+        F.when(text.rlike(ISO_DATE), text)
+        .when(
+            text.rlike(COMPACT_DATE),
+            F.concat(F.substring(text, 1, 4), F.lit("-"), F.substring(text, 5, 2), F.lit("-"), F.substring(text, 7, 2)),
+        )
     )
+    return iso.try_cast("date")
 
 
 def parse_feed_minute(text: Column) -> Column:
     """24-hour ``H:mm`` or ``HH:mm`` as ``HH:mm:ss`` text with zero seconds; otherwise null."""
-    hour = F.regexp_extract(text, CLOCK_MINUTE, 1).try_cast("int")
-    minute = F.regexp_extract(text, CLOCK_MINUTE, 2).try_cast("int")
-    valid = text.rlike(CLOCK_MINUTE) & (hour <= 23) & (minute <= 59)
-    return F.when(valid, F.format_string("%02d:%02d:00", hour, minute))
+    hour = F.lpad(F.substring_index(text, ":", 1), 2, "0")
+    return F.when(
+        text.rlike(CLOCK_MINUTE),
+        F.concat(hour, F.lit(":"), F.substring_index(text, ":", -1), F.lit(":00")),
+    )
 
 
 def decimal_text_to_double(text: Column) -> Column:

@@ -19,7 +19,7 @@ from barflow.schema import BAR_COLUMNS
 from barflow.sources import responses as resp
 from barflow.plans import replay
 from barflow.plans.ingest import BarStore, ingest, materialize_batch
-from barflow.session import new_scratch_dir
+from barflow.session import new_scratch_dir, scratch_root
 from barflow.sinks import tables as sink
 from barflow.sinks.upsert import staged_upsert as _staged_upsert
 from barflow.sources.tables import Tables, preview, read_bars
@@ -39,7 +39,7 @@ def _raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _cleaned_with_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned bars of every landed response with delivery and seq; copies are not removed."""
-    records = resp.decode_records(Tables(spark, tables_dir).responses)
+    records = resp.decode_records(resp.spread(Tables(spark, tables_dir).responses))
     return clean.clean_records(records, keep_position=True)
 
 
@@ -178,11 +178,15 @@ def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forward_fill_session_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.forward_fill_session_bars(_latest_batch(spark, tables_dir))
+    # The batch feeds both the minute grid and the bars joined onto it; compute it once.
+    scratch_root(spark)
+    return analytics.forward_fill_session_bars(_latest_batch(spark, tables_dir).checkpoint())
 
 
 def excess_return_vs_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.excess_return_vs_index(minute_returns(spark, tables_dir))
+    # The returns feed both sides of the as-of join; a reliable checkpoint computes them once.
+    scratch_root(spark)
+    return analytics.excess_return_vs_index(minute_returns(spark, tables_dir).checkpoint())
 
 
 # Audits of stored and delivered bars --------------------------------------------------------

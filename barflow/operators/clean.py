@@ -63,51 +63,83 @@ def _coerced(feed_field: str) -> Column:
     return decimal_text_to_double(F.col(feed_field))
 
 
-def _filled(feed_field: str) -> Column:
-    return fill_measure(_coerced(feed_field))
+# Cleaning runs in explicit stages over named columns. Each expensive expression (a regular
+# expression, a parse, a cast) is computed once per record in the first stage; later stages
+# only read its result. Dropping empty records uses a generator rather than a Filter: Catalyst
+# pushes a Filter below the projections that compute its inputs and would evaluate those
+# expressions again inside it.
 
+_P = "_p_"  # prefix of the parsed columns of the first stage
 
-def _kept() -> Column:
-    """A record survives unless all eight filled measures equal 0."""
-    return ~reduce(and_, [_filled(f) == 0 for f in FEED_MEASURES])
 
-
-def _stored(feed_field: str) -> Column:
-    return to_stored_decimal(_filled(feed_field), STORED_TYPES[stored_name(feed_field)])
+def _parsed_stage(records: DataFrame) -> DataFrame:
+    """Stage 1: the raw text plus parsed keys and coerced measures, each computed once."""
+    return records.select(
+        *POSITION,
+        "symbol",
+        F.col("date").alias(f"{_P}date_text"),
+        F.col("minute").alias(f"{_P}minute_text"),
+        F.col("label").alias(f"{_P}label_text"),
+        parse_feed_date(F.col("date")).alias(f"{_P}date"),
+        parse_feed_minute(F.col("minute")).alias(f"{_P}minute"),
+        *[_coerced(f).alias(f"{_P}{stored_name(f)}") for f in FEED_MEASURES],
+    )
 
 
-def _filled_label() -> Column:
-    return F.coalesce(F.col("label"), F.lit("0"))
+_MEASURES = tuple(stored_name(f) for f in FEED_MEASURES)
 
 
-def validation_reasons() -> Column:
-    """Array of the reasons a record would make the load fail; empty when it is fine."""
-    bad_date = F.col("date").isNotNull() & parse_feed_date(F.col("date")).isNull()
-    bad_minute = F.col("minute").isNotNull() & parse_feed_minute(F.col("minute")).isNull()
-    null_key = (
-        F.col("symbol").isNull() | F.col("date").isNull() | F.col("minute").isNull()
-    ) & _kept()
-    out_of_range = reduce(lambda a, b: a | b, [_stored(f).isNull() for f in FEED_MEASURES])
-    too_long = (F.char_length("symbol") > MAX_TEXT_LENGTH) | (
-        F.char_length(_filled_label()) > MAX_TEXT_LENGTH
+def _filled_stage(parsed: DataFrame) -> DataFrame:
+    """Stage 2: filled doubles, stored decimals and the filled label, each computed once."""
+    filled = {m: fill_measure(F.col(f"{_P}{m}")) for m in _MEASURES}
+    return parsed.select(
+        *POSITION,
+        "symbol",
+        f"{_P}date_text",
+        f"{_P}minute_text",
+        f"{_P}date",
+        f"{_P}minute",
+        F.coalesce(F.col(f"{_P}label_text"), F.lit("0")).alias(f"{_P}label"),
+        *[filled[m].alias(f"{_P}f_{m}") for m in _MEASURES],
+        *[to_stored_decimal(filled[m], STORED_TYPES[m]).alias(f"{_P}s_{m}") for m in _MEASURES],
     )
-    checks = [
-        ("bad_date", bad_date),
-        ("bad_minute", bad_minute),
-        ("null_key", null_key),
-        ("out_of_range", out_of_range),
-        ("too_long", too_long),
+
+
+def _kept_condition() -> Column:
+    return ~reduce(and_, [F.col(f"{_P}f_{m}") == 0 for m in _MEASURES])
+
+
+def _checks() -> list[tuple[str, Column]]:
+    """(reason, condition) pairs over the stage-2 columns."""
+    return [
+        ("bad_date", F.col(f"{_P}date_text").isNotNull() & F.col(f"{_P}date").isNull()),
+        ("bad_minute", F.col(f"{_P}minute_text").isNotNull() & F.col(f"{_P}minute").isNull()),
+        (
+            "null_key",
+            (F.col("symbol").isNull() | F.col(f"{_P}date_text").isNull() | F.col(f"{_P}minute_text").isNull())
+            & _kept_condition(),
+        ),
+        ("out_of_range", reduce(lambda a, b: a | b, [F.col(f"{_P}s_{m}").isNull() for m in _MEASURES])),
+        (
+            "too_long",
+            (F.char_length("symbol") > MAX_TEXT_LENGTH) | (F.char_length(f"{_P}label") > MAX_TEXT_LENGTH),
+        ),
     ]
-    return F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda r: r.isNotNull()
-    )
+
+
+def _invalid() -> Column:
+    return reduce(lambda a, b: a | b, [cond for _, cond in _checks()])
+
+
+def _reasons() -> Column:
+    return F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in _checks()]), lambda r: r.isNotNull())
 
 
 def validate_records(records: DataFrame) -> DataFrame:
     """One row per offending record and reason: delivery, seq, symbol, reason."""
-    return records.select(
-        *POSITION, "symbol", F.explode(validation_reasons()).alias("reason")
-    )
+    staged = _filled_stage(_parsed_stage(records)).withColumn("_bad", _invalid())
+    offending = _keep_rows(staged, "_bad")
+    return offending.select(*POSITION, "symbol", F.explode(_reasons()).alias("reason"))
 
 
 def _fail_on_invalid(reasons: Column) -> Column:
@@ -124,9 +156,10 @@ def _fail_on_invalid(reasons: Column) -> Column:
 
 def parse_keys(records: DataFrame) -> DataFrame:
     """delivery, seq, parsed date and HH:mm:ss minute; fails on any malformed non-null text."""
-    date = parse_feed_date(F.col("date"))
-    minute = parse_feed_minute(F.col("minute"))
-    bad = (F.col("date").isNotNull() & date.isNull()) | (F.col("minute").isNotNull() & minute.isNull())
+    parsed = _parsed_stage(records)
+    bad = (F.col(f"{_P}date_text").isNotNull() & F.col(f"{_P}date").isNull()) | (
+        F.col(f"{_P}minute_text").isNotNull() & F.col(f"{_P}minute").isNull()
+    )
     message = F.concat(
         F.lit("malformed date or minute: delivery "),
         F.col("delivery").cast("string"),
@@ -134,10 +167,10 @@ def parse_keys(records: DataFrame) -> DataFrame:
         F.col("seq").cast("string"),
     )
     fail = F.raise_error(message)
-    return records.select(
+    return parsed.select(
         *POSITION,
-        F.when(bad, fail).otherwise(date).alias("date"),
-        F.when(bad, fail).otherwise(minute).alias("minute"),
+        F.when(bad, fail).otherwise(F.col(f"{_P}date")).alias("date"),
+        F.when(bad, fail).otherwise(F.col(f"{_P}minute")).alias("minute"),
     )
 
 
@@ -148,45 +181,58 @@ def coerce_measures(records: DataFrame) -> DataFrame:
 
 def fill_nulls(records: DataFrame) -> DataFrame:
     """Label with null as '0' and the eight measures with null and NaN as 0."""
-    return records.select(
+    staged = _filled_stage(_parsed_stage(records))
+    return staged.select(
         *POSITION,
-        _filled_label().alias("label"),
-        *[_filled(f).alias(stored_name(f)) for f in FEED_MEASURES],
+        F.col(f"{_P}label").alias("label"),
+        *[F.col(f"{_P}f_{m}").alias(m) for m in _MEASURES],
     )
 
 
-def drop_empty_bars(records: DataFrame) -> DataFrame:
-    """Filled records except those whose eight measures are all 0."""
-    return fill_nulls(records.where(_kept()))
+def _keep_rows(df: DataFrame, keep: str) -> DataFrame:
+    """Rows whose boolean column ``keep`` is true, without a Filter (see the stage note)."""
+    once = F.when(F.col(keep), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return df.select("*", F.explode(once).alias("_once")).drop("_once", keep)
 
 
-def _conformed_columns() -> list[tuple[str, Column]]:
-    return [
-        ("Ticker", F.col("symbol")),
-        ("date", parse_feed_date(F.col("date"))),
-        ("minute", parse_feed_minute(F.col("minute"))),
-        ("label", _filled_label()),
-    ] + [(stored_name(f), _stored(f)) for f in FEED_MEASURES]
+def drop_empty_bars(records: DataFrame) -> DataFrame:
+    """Filled records except those whose eight measures are all 0."""
+    filled = fill_nulls(records)
+    measures = [stored_name(f) for f in FEED_MEASURES]
+    kept = ~reduce(and_, [F.col(m) == 0 for m in measures])
+    return filled.where(kept)
 
 
 def clean_records(records: DataFrame, keep_position: bool = False) -> DataFrame:
     """Records to stored bars: tag, rename, parse, coerce, fill, drop empty, round.
 
-    The filter raises on the first invalid record, so no output is produced when any record
-    fails validation. Every output column repeats the check: a predicate that the optimizer
-    pushes below the filter (such as an inferred ``isnotnull`` on a key before a join) then
-    still evaluates it, so no invalid record can be dropped silently. With ``keep_position``
-    the result also carries delivery and seq.
+    Every output column carries the validation check: the first invalid record raises, so no
+    output is produced when any record fails validation, including records later dropped as
+    empty. Because the check sits in the columns themselves, a predicate that the optimizer
+    moves below this step (such as an inferred ``isnotnull`` on a key before a join) still
+    evaluates it and no invalid record can be dropped silently. With ``keep_position`` the
+    result also carries delivery and seq.
     """
-    reasons = validation_reasons()
-    invalid = F.size(reasons) > 0
-    fail = _fail_on_invalid(reasons)
-    checked = records.where(F.when(invalid, fail).otherwise(_kept()))
-    position = [F.col(c) for c in POSITION] if keep_position else []
-    return checked.select(
-        *position,
-        *[F.when(invalid, fail).otherwise(expr).alias(name) for name, expr in _conformed_columns()],
+    invalid = _invalid()
+    fail = _fail_on_invalid(_reasons())
+
+    def checked(value: Column) -> Column:
+        return F.when(invalid, fail).otherwise(value)
+
+    outputs = [
+        ("Ticker", F.col("symbol")),
+        ("date", F.col(f"{_P}date")),
+        ("minute", F.col(f"{_P}minute")),
+        ("label", F.col(f"{_P}label")),
+    ] + [(m, F.col(f"{_P}s_{m}")) for m in _MEASURES]
+    staged = _filled_stage(_parsed_stage(records)).select(
+        *POSITION,
+        *[checked(v).alias(name) for name, v in outputs],
+        checked(_kept_condition()).alias("_keep"),
     )
+    kept = _keep_rows(staged, "_keep")
+    position = list(POSITION) if keep_position else []
+    return kept.select(*position, *[name for name, _ in outputs])
 
 
 def conform_schema(records: DataFrame) -> DataFrame:
@@ -194,12 +240,6 @@ def conform_schema(records: DataFrame) -> DataFrame:
     return clean_records(records, keep_position=True)
 
 
-def assert_bar_columns(df: DataFrame) -> DataFrame:
-    """Select the 12 bar columns in stored order."""
-    return df.select(*BAR_COLUMNS)
-
-
-
 def coercion_quarantine(records: DataFrame) -> DataFrame:
     """Every delivered measure whose non-null text is not a finite decimal number.
 

@@ -62,7 +62,7 @@ def latest_batch(responses: DataFrame, record_filter: Column | None = None) -> D
     drops are still validated. It is wrapped in ``coalesce`` so that no null-rejecting
     constraint is inferred from it and moved ahead of the validation.
     """
-    cleaned = clean.clean_records(resp.decode_records(responses), keep_position=True)
+    cleaned = clean.clean_records(resp.decode_records(resp.spread(responses)), keep_position=True)
     if record_filter is not None:
         cleaned = cleaned.where(F.coalesce(record_filter, F.lit(False)))
     return dedupe.latest_delivery_bars(cleaned)

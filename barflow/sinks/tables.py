@@ -43,9 +43,22 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, name: str, mode: str = "replace", location: str | None = None) -> None:
-    """Write bars to a named table by column name, in ``replace``, ``append`` or ``fail`` mode."""
+    """Write bars to a named table by column name, in ``replace``, ``append`` or ``fail`` mode.
+
+    A new table is created as Parquet (at ``location`` when given). An existing table keeps its
+    definition and location: the rows are selected in the table's column order and inserted,
+    replacing all of its rows in ``replace`` mode; ``fail`` raises when the table exists.
+    """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {sorted(WRITE_MODES)}")
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        if mode == "fail":
+            raise ValueError(f"table {name} already exists")
+        columns = spark.table(name).columns
+        df.select(*columns).write.insertInto(name, overwrite=(mode == "replace"))
+        spark.catalog.refreshTable(name)
+        return
     writer = df.select(*BAR_COLUMNS).write.format("parquet").mode(WRITE_MODES[mode])
     if location is not None:
         writer = writer.option("path", location)

@@ -46,9 +46,32 @@ def read_responses(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*RESPONSE_COLUMNS)
 
 
+def _parallelism(responses: DataFrame) -> int:
+    spark = responses.sparkSession
+    return max(responses.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+
+
+def spread(responses: DataFrame) -> DataFrame:
+    """Responses hash-partitioned by delivery over at least as many tasks as there are cores.
+
+    Decoding is CPU-bound while the bodies are small on disk, so a landing of a few large files
+    would otherwise be parsed by a few tasks; adaptive execution would also merge the small
+    shuffle into one task, which an explicit partition count prevents. When the input already
+    has enough partitions it is returned as it is, without a shuffle.
+    """
+    spark = responses.sparkSession
+    if responses.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return responses
+    return responses.repartition(spark.sparkContext.defaultParallelism, "delivery")
+
+
 def distinct_deliveries(responses: DataFrame) -> DataFrame:
-    """One row per delivery. Copies of a delivery are identical, so any copy will do."""
-    return responses.dropDuplicates(["delivery"])
+    """One row per delivery. Copies of a delivery are identical, so any copy will do.
+
+    The hash partitioning on delivery is the deduplication's own shuffle, with an explicit
+    partition count so the parse that usually follows runs on every core.
+    """
+    return responses.repartition(_parallelism(responses), "delivery").dropDuplicates(["delivery"])
 
 
 def _answered() -> Column:

@@ -26,8 +26,11 @@ def spark():
         .appName("barflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoint)
+        .config("spark.sql.warehouse.dir", os.path.join(checkpoint, "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -2,6 +2,7 @@
 
 import glob
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,7 +101,7 @@ def test_clustered_layout_prunes_dates(spark):
 
 def test_write_table_modes(spark):
     t = Tables(spark, tables_dir("sf0.001"))
-    name = "bars_modes_check"
+    name = f"bars_modes_{uuid.uuid4().hex[:8]}"
     sink.write_table(t.bar_history, name, mode="replace", location=new_scratch_dir(spark, "test"))
     sink.write_table(t.bar_staging, name, mode="replace")
     assert sink.read_table(spark, name).count() == t.bar_staging.count()
