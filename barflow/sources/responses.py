@@ -46,11 +46,6 @@ def read_responses(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*RESPONSE_COLUMNS)
 
 
-def _parallelism(responses: DataFrame) -> int:
-    spark = responses.sparkSession
-    return max(responses.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-
-
 def spread(responses: DataFrame) -> DataFrame:
     """Responses hash-partitioned by delivery over at least as many tasks as there are cores.
 
@@ -68,10 +63,20 @@ def spread(responses: DataFrame) -> DataFrame:
 def distinct_deliveries(responses: DataFrame) -> DataFrame:
     """One row per delivery. Copies of a delivery are identical, so any copy will do.
 
-    The hash partitioning on delivery is the deduplication's own shuffle, with an explicit
-    partition count so the parse that usually follows runs on every core.
+    Copies are rare, so the bodies of single-copy responses are not shuffled: the repeated
+    delivery ids are found from the ``delivery`` column alone (a narrow aggregation), the other
+    responses pass through an anti join (broadcast by adaptive execution when the set of
+    repeated ids is small), and only the copies are deduplicated.
     """
-    return responses.repartition(_parallelism(responses), "delivery").dropDuplicates(["delivery"])
+    repeated_ids = (
+        responses.groupBy("delivery")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select("delivery")
+    )
+    single = responses.join(repeated_ids, on="delivery", how="left_anti")
+    repeated = responses.join(repeated_ids, on="delivery", how="left_semi").dropDuplicates(["delivery"])
+    return spread(single.unionByName(repeated))
 
 
 def _answered() -> Column:
