@@ -148,3 +148,23 @@ SELECT delivery, seq, field, symbol, raw_value FROM u
 WHERE raw_value IS NOT NULL
   AND NOT coalesce(regexp_full_match(raw_value, {_NUM}) AND isfinite(TRY_CAST(raw_value AS DOUBLE)), false)
 """
+
+# One row per record and reason that would make the load fail.
+VALIDATE_BAR_KEYS = f"""
+WITH f AS ({FILLED}),
+c AS (
+  SELECT delivery, seq, symbol,
+    date IS NOT NULL AND ({_DATE}) IS NULL AS bad_date,
+    minute IS NOT NULL AND ({_MINUTE}) IS NULL AS bad_minute,
+    (symbol IS NULL OR date IS NULL OR minute IS NULL)
+      AND NOT ({" AND ".join(f"{c} = 0" for c in _STORED_NAMES)}) AS null_key,
+    {" OR ".join(f"TRY_CAST(CAST({_STORED.get(c, c)} AS VARCHAR) AS {_TYPES[c]}) IS NULL" for c in _FEED)} AS out_of_range,
+    length(symbol) > 10 OR length(label) > 10 AS too_long
+  FROM f
+)
+SELECT delivery, seq, symbol, 'bad_date' AS reason FROM c WHERE bad_date
+UNION ALL SELECT delivery, seq, symbol, 'bad_minute' FROM c WHERE bad_minute
+UNION ALL SELECT delivery, seq, symbol, 'null_key' FROM c WHERE null_key
+UNION ALL SELECT delivery, seq, symbol, 'out_of_range' FROM c WHERE out_of_range
+UNION ALL SELECT delivery, seq, symbol, 'too_long' FROM c WHERE too_long
+"""

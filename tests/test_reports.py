@@ -48,7 +48,7 @@ CASES = [
     ("unlisted_deliveries", monitoring_sql.UNLISTED_DELIVERIES),
     ("run_symbol_gaps", monitoring_sql.RUN_SYMBOL_GAPS),
     ("dedupe_landed_responses", monitoring_sql.DEDUPE_LANDED_RESPONSES),
-    ("validate_bar_keys", None),
+    ("validate_bar_keys", clean_sql.VALIDATE_BAR_KEYS),
 ]
 
 
