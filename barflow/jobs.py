@@ -165,6 +165,10 @@ def most_active_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.most_active_symbols(Tables(spark, tables_dir).bar_history)
 
 
+def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.daily_returns(Tables(spark, tables_dir).bar_history)
+
+
 def top_volume_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.top_volume_minutes(Tables(spark, tables_dir).bar_history)
 

@@ -184,3 +184,28 @@ def excess_return_vs_index(returns: DataFrame, index_symbol: str = INDEX_SYMBOL)
         "index_return",
         (F.col("log_return") - F.col("index_return")).alias("excess_return"),
     )
+
+
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """Close-to-close log return of each symbol between consecutive stored trading days.
+
+    Daily closes come from ``daily_ohlcv``; days without a priced close are skipped. The window
+    is one symbol's days, which grows with the length of the history, not with its rows.
+    """
+    closes = daily_ohlcv(bars).where(F.col("close") > 0).select("Ticker", "date", "close")
+    w = Window.partitionBy("Ticker").orderBy("date")
+    with_prev = closes.select(
+        "Ticker",
+        "date",
+        "close",
+        F.lag("date").over(w).alias("prev_date"),
+        F.lag("close").over(w).alias("prev_close"),
+    )
+    return with_prev.where(F.col("prev_date").isNotNull()).select(
+        "Ticker",
+        "date",
+        "prev_date",
+        "close",
+        "prev_close",
+        F.ln(F.col("close").cast("double") / F.col("prev_close").cast("double")).alias("log_return"),
+    )

@@ -105,3 +105,14 @@ SELECT m.Ticker, m.date, m.minute, m.index_minute, x.log_return AS index_return,
   m.log_return - x.log_return AS excess_return
 FROM m LEFT JOIN x ON x.date = m.date AND x.minute = m.index_minute
 """
+
+DAILY_RETURNS = f"""
+WITH d AS (SELECT Ticker, date, close FROM ({DAILY_OHLCV}) WHERE close > 0),
+l AS (
+  SELECT Ticker, date, close, lag(date) OVER w AS prev_date, lag(close) OVER w AS prev_close
+  FROM d WINDOW w AS (PARTITION BY Ticker ORDER BY date)
+)
+SELECT Ticker, date, prev_date, close, prev_close,
+  ln(CAST(close AS DOUBLE) / CAST(prev_close AS DOUBLE)) AS log_return
+FROM l WHERE prev_date IS NOT NULL
+"""

@@ -97,3 +97,27 @@ def clustered_write(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .partitionBy("date")
         .parquet(path)
     )
+
+
+def write_jdbc_bars(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict,
+    mode: str = "append",
+    batch_size: int = 10_000,
+) -> None:
+    """Write bars to a database table over JDBC in ``replace``, ``append`` or ``fail`` mode.
+
+    ``replace`` truncates the existing table instead of dropping it, so its definition
+    (types, distribution and sort keys) stays, as a staging reload needs.
+    """
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode must be one of {sorted(WRITE_MODES)}")
+    (
+        df.select(*BAR_COLUMNS)
+        .write.mode(WRITE_MODES[mode])
+        .option("truncate", "true")
+        .option("batchsize", str(batch_size))
+        .jdbc(url, table, properties=properties)
+    )

@@ -72,3 +72,24 @@ def preview(df: DataFrame, limit: int | None = 20, order_by: list[str] | None =
     if order_by:
         df = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     return df.limit(limit)
+
+
+def read_jdbc_bars(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict,
+    dates: list | None = None,
+) -> DataFrame:
+    """Read a bar table from a database over JDBC, in parallel by date when dates are given.
+
+    Each date becomes one predicate and so one Spark partition, which spreads the read over
+    the cluster and lets the database use its date ordering.
+    """
+    reader = spark.read
+    if dates:
+        predicates = [f"date = DATE '{d.isoformat()}'" for d in dates]
+        df = reader.jdbc(url, table, predicates=predicates, properties=properties)
+    else:
+        df = reader.jdbc(url, table, properties=properties)
+    return df.select(*BAR_COLUMNS)

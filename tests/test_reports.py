@@ -19,6 +19,7 @@ CASES = [
     ("union_feeds", merge_sql.UNION_FEEDS),
     ("daily_ohlcv", analytics_sql.DAILY_OHLCV),
     ("daily_vwap", analytics_sql.DAILY_VWAP),
+    ("daily_returns", analytics_sql.DAILY_RETURNS),
     ("most_active_symbols", analytics_sql.MOST_ACTIVE_SYMBOLS),
     ("top_volume_minutes", analytics_sql.TOP_VOLUME_MINUTES),
     ("minute_returns", analytics_sql.MINUTE_RETURNS),
