@@ -131,7 +131,7 @@ def merge_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.duplicate_keys(Tables(spark, tables_dir).bar_staging)
+    return merge.staging_key_check(Tables(spark, tables_dir).bar_staging)
 
 
 # Scans --------------------------------------------------------------------------------------

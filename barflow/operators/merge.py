@@ -45,6 +45,23 @@ def duplicate_keys(source: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     )
 
 
+def staging_key_check(source: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """Keys that make a staged upsert ambiguous or impossible, with their number of copies.
+
+    A key held by two or more rows is reported, and so is every key with a null part, even
+    when it occurs once: the staged upsert refuses both.
+    """
+    null_part = F.col(keys[0]).isNull()
+    for k in keys[1:]:
+        null_part = null_part | F.col(k).isNull()
+    return (
+        source.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("copies"), F.max(null_part).alias("_null_part"))
+        .where((F.col("copies") > 1) | F.col("_null_part"))
+        .select(*keys, "copies")
+    )
+
+
 def assert_unique_keys(source: DataFrame, keys: Sequence[str] = KEY) -> None:
     """Raise ``DuplicateSourceKeyError`` if any key occurs twice (one aggregation job)."""
     found = duplicate_keys(source, keys).take(1)

@@ -65,7 +65,8 @@ FROM d LEFT JOIN u USING (date) LEFT JOIN i USING (date) LEFT JOIN k USING (date
 
 STAGING_KEY_CHECK = """
 SELECT Ticker, date, minute, count(*) AS copies FROM bar_staging
-GROUP BY Ticker, date, minute HAVING count(*) > 1
+GROUP BY Ticker, date, minute
+HAVING count(*) > 1 OR Ticker IS NULL OR date IS NULL OR minute IS NULL
 """
 
 TABLE_SCAN = "SELECT * FROM bar_history"

@@ -43,9 +43,3 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
