@@ -18,7 +18,7 @@ from barflow.operators import analytics, approx, audits, clean, dedupe, merge, m
 from barflow.schema import BAR_COLUMNS
 from barflow.sources import responses as resp
 from barflow.plans import replay
-from barflow.plans.ingest import BarStore, ingest, materialize_batch
+from barflow.plans.ingest import BarStore, clean_batch, ingest, materialize_batch
 from barflow.session import new_scratch_dir, scratch_root
 from barflow.sinks import tables as sink
 from barflow.sinks.upsert import staged_upsert as _staged_upsert
@@ -87,7 +87,8 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.clean_records(_records(spark, tables_dir))
+    """The staging batch of all landed responses; ``clean_batch`` also exposes the skipped ones."""
+    return clean_batch(Tables(spark, tables_dir).responses).bars
 
 
 def coercion_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ no Python. Input is the record frame of ``barflow.sources.responses.decode_recor
 
 Validation covers every record, including those later dropped as empty: a malformed date or
 minute, an out-of-range or infinite measure, or over-long text fails the job; a null key fails
-it only on a record that is kept. ``validation_reasons`` lists the reasons per record, and
-``clean_bars`` raises inside its filter so the job fails before any output row is produced.
+it only on a record that is kept. ``validate_records`` lists the reasons per record, and
+``clean_records`` raises on the first invalid record, so the job fails before any output row
+is produced.
 """
 
 from __future__ import annotations

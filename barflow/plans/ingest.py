@@ -55,6 +55,24 @@ class IngestResult:
     preview: list[Row] = field(default_factory=list)
 
 
+@dataclass
+class CleanBatch:
+    """Cleaned bars of a set of responses and the report of the responses that added none."""
+
+    bars: DataFrame
+    skipped: DataFrame
+
+
+def clean_batch(responses: DataFrame, keep_position: bool = False) -> CleanBatch:
+    """The staging batch of some landed responses: one bar per record of every usable
+    response (copies of a delivery counted once), and the skipped responses with reasons."""
+    records = resp.decode_records(resp.distinct_deliveries(responses))
+    return CleanBatch(
+        bars=clean.clean_records(records, keep_position=keep_position),
+        skipped=monitoring.skipped_responses_report(responses),
+    )
+
+
 def latest_batch(responses: DataFrame, record_filter: Column | None = None) -> DataFrame:
     """Cleaned bars of the responses reduced to one per key, with their delivery.
 
