@@ -27,7 +27,7 @@ from barflow.operators import merge
 from barflow.schema import BAR_COLUMNS, KEY
 from barflow.session import run_id, scratch_root
 from barflow.sinks import fs
-from barflow.sinks.tables import clustered_write
+from barflow.sinks.tables import CLUSTER_COLUMNS, clustered_write
 from barflow.sources.tables import read_bars
 
 READY = "_READY"
@@ -61,7 +61,19 @@ def validate_batch(source: DataFrame) -> None:
 
 
 def _replay(spark: SparkSession, folder: str, target_path: str) -> None:
-    clustered_write(read_bars(spark, folder), target_path, mode="overwrite")
+    """Swap the pending dates into the target.
+
+    The pending folder is already clustered, so a sort within each read split (no shuffle)
+    is enough to keep every symbol's rows together and ordered by minute in the target.
+    """
+    (
+        read_bars(spark, folder)
+        .sortWithinPartitions(*CLUSTER_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(target_path)
+    )
     fs.write_text(spark, f"{folder}/{COMMITTED}", "")
 
 
