@@ -50,20 +50,27 @@ def apply_batch(
     spark: SparkSession,
     responses: DataFrame,
     target_path: str,
-    versions_path: str,
+    versions_path: str | None,
     updates: Mapping[str, str] = merge.DEFAULT_UPDATES,
 ) -> list:
-    """Apply one batch of landed responses to the target; returns the dates rewritten."""
+    """Apply one batch of landed responses to the target; returns the dates rewritten.
+
+    With a ``versions_path`` only records newer than the stored version of their key are
+    applied. Without one, every record of the batch is applied, which is what an in-order
+    replay under the historical rule needs.
+    """
     cleaned = clean.clean_records(decode_records(responses), keep_position=True)
     latest = dedupe.latest_per_key(cleaned)
     staged_path = new_scratch_dir(spark, "microbatch")
     latest.select(*BAR_COLUMNS, "delivery", "seq").write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    fresh_path = new_scratch_dir(spark, "microbatch")
-    newer_than_stored(spark, staged, versions_path).write.parquet(fresh_path)
-    fresh = spark.read.parquet(fresh_path)
+    fresh = spark.read.parquet(staged_path)
+    if versions_path is not None:
+        fresh_path = new_scratch_dir(spark, "microbatch")
+        newer_than_stored(spark, fresh, versions_path).write.parquet(fresh_path)
+        fresh = spark.read.parquet(fresh_path)
     dates = staged_upsert(spark, fresh.select(*BAR_COLUMNS), target_path, updates=updates, validate=False)
-    replace_keys(spark, fresh.select(*VERSION_COLUMNS), versions_path, list(KEY))
+    if versions_path is not None:
+        replace_keys(spark, fresh.select(*VERSION_COLUMNS), versions_path, list(KEY))
     return dates
 
 
@@ -92,3 +99,31 @@ def incremental_ingest(
         .start()
     )
     query.awaitTermination()
+
+
+def replay_runs(
+    spark: SparkSession,
+    landing_path: str,
+    target_path: str,
+    checkpoint: str,
+    updates: Mapping[str, str] = merge.COMPAT_UPDATES,
+) -> None:
+    """Apply landed replay batches strictly in landing order, one file per micro-batch.
+
+    Each landed file holds one replay batch (all responses of one fetch run, or one response
+    without a run). The checkpoint records the files already applied, so after a stop the next
+    call resumes at the first batch not yet applied. Under the historical update rule the
+    result depends on that order, so no version filter is used.
+    """
+
+    def each(batch: DataFrame, _batch_id: int) -> None:
+        apply_batch(spark, batch, target_path, None, updates=updates)
+
+    query = (
+        response_stream(spark, landing_path, max_files_per_trigger=1)
+        .writeStream.foreachBatch(each)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()

@@ -62,3 +62,25 @@ def test_incremental_ingest_survives_restarts_and_late_copies(spark):
     got = spark_rows(read_bars(spark, target))
     want = duck(scale).execute(INGEST_BARS).fetchall()
     assert_same_rows(got, want)
+
+
+def test_run_by_run_replay_equals_the_closed_form(spark):
+    from barflow.plans.replay import replay_batch_key
+    from barflow.streaming.ingest import replay_runs
+
+    scale = "sf0.001"
+    t = Tables(spark, tables_dir(scale))
+    work = new_scratch_dir(spark, "test")
+    landing, target = f"{work}/landing", f"{work}/target"
+    sink.clustered_write(t.bar_history, target, mode="errorifexists")
+    keyed = replay_batch_key(t.responses)
+    batches = [r.replay_batch for r in keyed.select("replay_batch", "batch_order").distinct().orderBy("batch_order").collect()]
+    assert len(batches) > 2
+    for i, b in enumerate(batches):
+        # Each scheduled run lands its responses, then the replay runs; the second call after a
+        # batch lands resumes where the first stopped.
+        keyed.where(F.col("replay_batch") == b).drop("replay_batch", "batch_order").coalesce(1).write.mode("append").parquet(landing)
+        replay_runs(spark, landing, target, f"{work}/ck")
+    got = spark_rows(read_bars(spark, target))
+    assert_same_rows(got, duck(scale).execute(streaming_sql.INCREMENTAL_INGEST_COMPAT).fetchall())
+    assert_same_rows(spark_rows(jobs.incremental_ingest_compat(spark, tables_dir(scale))), got)
