@@ -16,12 +16,12 @@ from pyspark.sql import functions as _F
 
 from barflow.operators import analytics, approx, audits, clean, dedupe, merge, models, monitoring
 from barflow.schema import BAR_COLUMNS
-from barflow.sources import responses as resp
 from barflow.plans import replay
 from barflow.plans.ingest import BarStore, clean_batch, ingest, materialize_batch
 from barflow.session import new_scratch_dir, scratch_root
 from barflow.sinks import tables as sink
 from barflow.sinks.upsert import staged_upsert as _staged_upsert
+from barflow.sources import responses as resp
 from barflow.sources.tables import Tables, preview, read_bars
 from barflow.streaming import ingest as stream_ingest
 from barflow.streaming import monitors
@@ -34,6 +34,7 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the usable deliveries with every field as exact body text."""
     return resp.raw_records(resp.usable_responses(Tables(spark, tables_dir).responses))
 
 
@@ -44,6 +45,7 @@ def _cleaned_with_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All delivered bars reduced to the latest version per key, with their delivery."""
     return dedupe.latest_delivery_bars(_cleaned_with_position(spark, tables_dir))
 
 
@@ -51,38 +53,47 @@ def _latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_landed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per landed delivery: copies stored twice by the at-least-once landing are removed."""
     return resp.distinct_deliveries(Tables(spark, tables_dir).responses)
 
 
 def skip_failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed responses that carry bars: no transport error, status below 400, a non-empty JSON array of objects."""
     return resp.usable_responses(Tables(spark, tables_dir).responses)
 
 
 def json_payload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per bar record of every usable response, each field as the exact text of the body."""
     return _raw_records(spark, tables_dir)
 
 
 def tag_and_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw records with the requested symbol as Ticker and open/close under their stored names."""
     return clean.tag_and_rename(_raw_records(spark, tables_dir))
 
 
 def parse_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's date and minute parsed strictly; malformed text fails the job."""
     return clean.parse_keys(_records(spark, tables_dir))
 
 
 def coerce_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight measures of each record as doubles; text that is not a number becomes null."""
     return clean.coerce_measures(_records(spark, tables_dir))
 
 
 def fill_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures with null or NaN set to 0 and a null label set to '0'."""
     return clean.fill_nulls(_records(spark, tables_dir))
 
 
 def drop_empty_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled records except those whose eight measures are all 0."""
     return clean.drop_empty_bars(_records(spark, tables_dir))
 
 
 def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept records rounded to the stored decimal types, with delivery and seq; invalid records fail the job."""
     return clean.conform_schema(_records(spark, tables_dir))
 
 
@@ -92,14 +103,17 @@ def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coercion_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered measure text that is not a finite number and is therefore stored as 0."""
     return clean.coercion_quarantine(_records(spark, tables_dir))
 
 
 def validate_bar_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered record and reason that would make the load fail."""
     return clean.validate_records(_records(spark, tables_dir))
 
 
 def dedupe_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One cleaned bar per key from the greatest delivery, then the later body position."""
     return _latest_batch(spark, tables_dir)
 
 
@@ -107,31 +121,37 @@ def dedupe_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """bar_history after upserting bar_staging on (Ticker, date, minute)."""
     t = Tables(spark, tables_dir)
     return merge.upsert(t.bar_history, t.bar_staging)
 
 
 def merge_upsert_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The upsert with the historical rule that takes a matched row's open_price from the staging low."""
     t = Tables(spark, tables_dir)
     return merge.upsert(t.bar_history, t.bar_staging, updates=merge.COMPAT_UPDATES)
 
 
 def merge_update_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar_history rows that match a staging key, after taking the staging values."""
     t = Tables(spark, tables_dir)
     return merge.update_matched(t.bar_history, t.bar_staging)
 
 
 def merge_insert_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """bar_history plus the staging rows whose key it lacks, nothing updated."""
     t = Tables(spark, tables_dir)
     return merge.insert_unmatched(t.bar_history, t.bar_staging)
 
 
 def merge_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date, rows the staging upsert updates, inserts and leaves untouched."""
     t = Tables(spark, tables_dir)
     return merge.change_summary(t.bar_history, t.bar_staging)
 
 
 def staging_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging keys held more than once or with a null part, which must stop the upsert."""
     return merge.staging_key_check(Tables(spark, tables_dir).bar_staging)
 
 
@@ -139,14 +159,17 @@ def staging_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row of the stored bar table, 12 columns in stored order."""
     return Tables(spark, tables_dir).bar_history
 
 
 def preview_limit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At most 20 stored bars in no defined order, to confirm a load."""
     return preview(Tables(spark, tables_dir).bar_history, limit=20)
 
 
 def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """bar_history and bar_staging appended by column name, duplicates kept."""
     t = Tables(spark, tables_dir)
     return t.bar_history.unionByName(t.bar_staging, allowMissingColumns=True).select(*BAR_COLUMNS)
 
@@ -155,40 +178,49 @@ def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_ohlcv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One daily bar per symbol and day: first open, last close, high, low, summed amounts."""
     return analytics.daily_ohlcv(Tables(spark, tables_dir).bar_history)
 
 
 def daily_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume-weighted average price per symbol and day, from notional and from the average."""
     return analytics.daily_vwap(Tables(spark, tables_dir).bar_history)
 
 
 def most_active_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the ten symbols with the largest traded value."""
     return analytics.most_active_symbols(Tables(spark, tables_dir).bar_history)
 
 
 def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close-to-close log return per symbol between consecutive stored trading days."""
     return analytics.daily_returns(Tables(spark, tables_dir).bar_history)
 
 
 def top_volume_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and day, the three minutes with the largest volume."""
     return analytics.top_volume_minutes(Tables(spark, tables_dir).bar_history)
 
 
 def minute_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log return from each priced minute to the next, over the latest delivered bars."""
     return analytics.minute_returns(_latest_batch(spark, tables_dir))
 
 
 def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample deviation of the last thirty minutes of returns, per symbol and minute."""
     return analytics.rolling_volatility(minute_returns(spark, tables_dir))
 
 
 def forward_fill_session_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full 09:30-15:59 grid per symbol-day, minutes without a bar carrying the last close."""
     # The batch feeds both the minute grid and the bars joined onto it; compute it once.
     scratch_root(spark)
     return analytics.forward_fill_session_bars(_latest_batch(spark, tables_dir).checkpoint())
 
 
 def excess_return_vs_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's minute return minus the index ETF's return at the same or latest earlier minute."""
     # The returns feed both sides of the as-of join; a reliable checkpoint computes them once.
     scratch_root(spark)
     return analytics.excess_return_vs_index(minute_returns(spark, tables_dir).checkpoint())
@@ -198,48 +230,59 @@ def excess_return_vs_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored day: rows, symbols and the most heavily loaded symbol."""
     return audits.date_partition_profile(Tables(spark, tables_dir).bar_history)
 
 
 def distinct_keys_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored day: rows, distinct keys and repeated keys."""
     return audits.distinct_keys_per_date(Tables(spark, tables_dir).bar_history)
 
 
 def history_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored keys held by two or more rows, with copies and distinct versions."""
     return audits.history_duplicate_keys(Tables(spark, tables_dir).bar_history)
 
 
 def open_price_defect_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and day, how many stored bars have open_price equal to low."""
     return audits.open_price_defect_scan(Tables(spark, tables_dir).bar_history)
 
 
 def bar_sanity_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars whose prices and amounts contradict each other, one row per broken rule."""
     return audits.bar_sanity_violations(Tables(spark, tables_dir).bar_history)
 
 
 def average_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored bars whose average is more than 1% away from notional / volume."""
     return audits.average_consistency_check(Tables(spark, tables_dir).bar_history)
 
 
 def minute_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and day: rows, distinct minutes, first and last minute."""
     return audits.minute_coverage(Tables(spark, tables_dir).bar_history)
 
 
 def missing_session_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regular-session minutes for which a stored symbol-day has no bar."""
     return audits.missing_session_minutes(Tables(spark, tables_dir).bar_history)
 
 
 def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active watchlist symbols: last stored day and how far it lags the store."""
     t = Tables(spark, tables_dir)
     return audits.stale_symbols(t.watchlist, t.bar_history)
 
 
 def bar_corrections_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys delivered in two or more differing versions."""
     records = _records(spark, tables_dir)
     return audits.bar_corrections_audit(clean.clean_records(records, keep_position=True))
 
 
 def compat_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys on which the historical and the corrected update rule store different open prices."""
     return audits.compat_divergence(_latest_batch(spark, tables_dir), Tables(spark, tables_dir).bar_history)
 
 
@@ -247,49 +290,60 @@ def compat_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missed_run_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar days on which the daily fetch never succeeded."""
     return monitoring.missed_run_days(Tables(spark, tables_dir).fetch_runs)
 
 
 def run_retry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scheduled day: tries, final state, success and time span."""
     return monitoring.run_retry_summary(Tables(spark, tables_dir).fetch_runs)
 
 
 def skipped_responses_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses that add no bars, with the reason and masked tokens."""
     return monitoring.skipped_responses_report(Tables(spark, tables_dir).responses)
 
 
 def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and outcome: distinct responses and request time range."""
     return monitoring.response_status_summary(Tables(spark, tables_dir).responses)
 
 
 def response_body_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per usable response: records, body size and distinct days."""
     return monitoring.response_body_profile(resp.usable_responses(Tables(spark, tables_dir).responses))
 
 
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable responses delivering bars five or more days after their trading day."""
     return monitoring.late_deliveries(resp.usable_responses(Tables(spark, tables_dir).responses))
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record fields beyond the known eleven, with how often they occur."""
     usable = resp.usable_responses(Tables(spark, tables_dir).responses)
     return monitoring.schema_drift_report(resp.record_field_names(usable))
 
 
 def watchlist_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watchlist symbols that cannot be fetched as written, with a suggested fix."""
     return monitoring.watchlist_validation(Tables(spark, tables_dir).watchlist)
 
 
 def symbols_never_delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active watchlist symbols for which no usable response ever landed."""
     t = Tables(spark, tables_dir)
     return monitoring.symbols_never_delivered(t.watchlist, t.responses)
 
 
 def unlisted_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetched symbols that are not in the watchlist."""
     t = Tables(spark, tables_dir)
     return monitoring.unlisted_deliveries(t.watchlist, t.responses)
 
 
 def run_symbol_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per successful scheduled day, active symbols without a usable response from its tries."""
     t = Tables(spark, tables_dir)
     return monitoring.run_symbol_gaps(t.fetch_runs, t.watchlist, t.responses)
 
@@ -298,19 +352,23 @@ def run_symbol_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_symbols_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct symbols delivered per day (HyperLogLog++)."""
     return approx.approx_distinct_symbols_per_date(clean_bars(spark, tables_dir))
 
 
 def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of minute volume per symbol."""
     return approx.approx_volume_quantiles(Tables(spark, tables_dir).bar_history)
 
 
 def approx_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact answered count and approximate p50 and p95 latency per symbol."""
     deliveries = Tables(spark, tables_dir).responses.select("delivery", "symbol", "latency_ms")
     return approx.approx_latency_percentiles(deliveries.dropDuplicates(["delivery"]))
 
 
 def approx_heavy_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols holding a large share of landed responses (hot keys)."""
     deliveries = Tables(spark, tables_dir).responses.select("delivery", "symbol")
     return approx.approx_heavy_symbols(deliveries.dropDuplicates(["delivery"]))
 
@@ -319,11 +377,13 @@ def approx_heavy_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def volume_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered bars scored against each symbol's usual volume at that minute."""
     profile = models.fit_volume_profile(Tables(spark, tables_dir).bar_history)
     return models.score_volume_anomalies(profile, _latest_batch(spark, tables_dir))
 
 
 def response_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure propensity per symbol and UTC hour of request, smoothed towards the hour's rate."""
     t = Tables(spark, tables_dir)
     return models.fit_failure_model(monitoring.classified(t.responses), t.fetch_runs)
 
@@ -465,6 +525,7 @@ def stream_clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_response_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming: distinct responses per UTC hour of request and outcome."""
     t = Tables(spark, tables_dir)
     work = new_scratch_dir(spark, "response-health")
     stream = monitors.response_health(response_stream(spark, t.path("responses")))
@@ -473,6 +534,7 @@ def stream_response_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming: distinct minutes and deliveries per symbol and day so far."""
     t = Tables(spark, tables_dir)
     work = new_scratch_dir(spark, "minute-counts")
     stream = monitors.minute_counts(response_stream(spark, t.path("responses")))
@@ -481,6 +543,7 @@ def stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_latest_bar_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming: per symbol, the latest minute bar in its latest delivered version."""
     t = Tables(spark, tables_dir)
     work = new_scratch_dir(spark, "latest-bar")
     stream = monitors.latest_bar_per_symbol(response_stream(spark, t.path("responses")))
