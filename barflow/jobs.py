@@ -197,6 +197,11 @@ def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.daily_returns(Tables(spark, tables_dir).bar_history)
 
 
+def intraday_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and minute of day: days seen, average volume and share of the symbol's volume."""
+    return analytics.intraday_volume_profile(Tables(spark, tables_dir).bar_history)
+
+
 def top_volume_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and day, the three minutes with the largest volume."""
     return analytics.top_volume_minutes(Tables(spark, tables_dir).bar_history)

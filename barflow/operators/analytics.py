@@ -209,3 +209,24 @@ def daily_returns(bars: DataFrame) -> DataFrame:
         "prev_close",
         F.ln(F.col("close").cast("double") / F.col("prev_close").cast("double")).alias("log_return"),
     )
+
+
+def intraday_volume_profile(bars: DataFrame) -> DataFrame:
+    """Per symbol and minute of day: days seen, average volume and share of the symbol's volume.
+
+    The share is the minute's summed volume over the symbol's summed volume, the curve a
+    volume-weighted order schedule follows. The window is one symbol's minutes (at most 1,440).
+    """
+    per_minute = (
+        bars.where(F.col("volume").isNotNull())
+        .groupBy("Ticker", "minute")
+        .agg(F.count_distinct("date").alias("days"), F.sum("volume").alias("total_volume"))
+    )
+    symbol_total = F.sum("total_volume").over(Window.partitionBy("Ticker"))
+    return per_minute.select(
+        "Ticker",
+        "minute",
+        F.col("days").cast("bigint").alias("days"),
+        (F.col("total_volume").cast("double") / F.col("days")).alias("avg_volume"),
+        (F.col("total_volume").cast("double") / symbol_total.cast("double")).alias("volume_share"),
+    )

@@ -116,3 +116,13 @@ SELECT Ticker, date, prev_date, close, prev_close,
   ln(CAST(close AS DOUBLE) / CAST(prev_close AS DOUBLE)) AS log_return
 FROM l WHERE prev_date IS NOT NULL
 """
+
+INTRADAY_VOLUME_PROFILE = """
+WITH m AS (
+  SELECT Ticker, minute, count(DISTINCT date) AS days, sum(volume) AS total_volume
+  FROM bar_history WHERE volume IS NOT NULL GROUP BY Ticker, minute
+)
+SELECT Ticker, minute, days, CAST(total_volume AS DOUBLE) / days AS avg_volume,
+  CAST(total_volume AS DOUBLE) / CAST(sum(total_volume) OVER (PARTITION BY Ticker) AS DOUBLE) AS volume_share
+FROM m
+"""

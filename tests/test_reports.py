@@ -20,6 +20,7 @@ CASES = [
     ("daily_ohlcv", analytics_sql.DAILY_OHLCV),
     ("daily_vwap", analytics_sql.DAILY_VWAP),
     ("daily_returns", analytics_sql.DAILY_RETURNS),
+    ("intraday_volume_profile", analytics_sql.INTRADAY_VOLUME_PROFILE),
     ("most_active_symbols", analytics_sql.MOST_ACTIVE_SYMBOLS),
     ("top_volume_minutes", analytics_sql.TOP_VOLUME_MINUTES),
     ("minute_returns", analytics_sql.MINUTE_RETURNS),
