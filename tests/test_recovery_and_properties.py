@@ -89,3 +89,45 @@ def test_upsert_properties(spark, target, source):
     for row in untouched:
         assert row in remaining
         remaining.remove(row)
+
+
+def _two_landings(spark, scale, run):
+    """Run a streaming job over half of the responses, then over the rest plus late copies."""
+    responses = Tables(spark, tables_dir(scale)).responses
+    work = new_scratch_dir(spark, "test")
+    landing = f"{work}/landing"
+    half = responses.select(F.percentile_approx("delivery", 0.5)).first()[0]
+    responses.where(F.col("delivery") <= half).coalesce(1).write.parquet(landing)
+    run(response_stream(spark, landing), work)
+    responses.where(F.col("delivery") > half).coalesce(1).write.mode("append").parquet(landing)
+    responses.where(F.col("delivery") <= half).orderBy(F.desc("delivery")).limit(4).coalesce(1).write.mode("append").parquet(landing)
+    run(response_stream(spark, landing), work)
+    return work
+
+
+def test_bar_log_restart_neither_repeats_nor_skips(spark):
+    from barflow.operators.clean_sql import CONFORM_SCHEMA
+
+    work = _two_landings(spark, "odd", lambda s, w: monitors.run_append(monitors.bar_log(s), f"{w}/log", f"{w}/ck"))
+    got = spark_rows(spark.read.parquet(f"{work}/log"))
+    assert_same_rows(got, duck("odd").execute(CONFORM_SCHEMA).fetchall())
+
+
+def test_minute_counts_and_latest_bar_keep_state_across_restarts(spark):
+    from barflow.streaming.streaming_sql import STREAM_LATEST_BAR_PER_SYMBOL, STREAM_MINUTE_COUNTS
+
+    def both(stream, w):
+        monitors.run_update(monitors.minute_counts(stream), f"{w}/counts", f"{w}/ck1", ["Ticker", "date"])
+
+    work = _two_landings(spark, "odd", both)
+    got = spark_rows(spark.read.parquet(f"{work}/counts").select("Ticker", "date", "minutes", "deliveries"))
+    assert_same_rows(got, duck("odd").execute(STREAM_MINUTE_COUNTS).fetchall())
+
+    def latest(stream, w):
+        monitors.run_complete(monitors.latest_bar_per_symbol(stream), f"{w}/latest", f"{w}/ck2")
+
+    work = _two_landings(spark, "odd", latest)
+    cols = ["Ticker", "date", "minute", "label", "high", "low", "open_price", "close_price", "average",
+            "volume", "notional", "numberOfTrades", "delivery"]
+    got = spark_rows(spark.read.parquet(f"{work}/latest").select(*cols))
+    assert_same_rows(got, duck("odd").execute(STREAM_LATEST_BAR_PER_SYMBOL).fetchall())
