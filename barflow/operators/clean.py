@@ -32,6 +32,7 @@ from barflow.functions import (
     parse_feed_minute,
     to_stored_decimal,
 )
+from barflow.functions.rows import keep_rows
 from barflow.schema import (
     BAR_COLUMNS,
     FEED_FIELDS,
@@ -66,9 +67,8 @@ def _coerced(feed_field: str) -> Column:
 
 # Cleaning runs in explicit stages over named columns. Each expensive expression (a regular
 # expression, a parse, a cast) is computed once per record in the first stage; later stages
-# only read its result. Dropping empty records uses a generator rather than a Filter: Catalyst
-# pushes a Filter below the projections that compute its inputs and would evaluate those
-# expressions again inside it.
+# only read its result. Dropping empty records uses ``keep_rows`` rather than a Filter, which
+# Catalyst would push below those stages with the expressions copied into it.
 
 _P = "_p_"  # prefix of the parsed columns of the first stage
 
@@ -139,7 +139,7 @@ def _reasons() -> Column:
 def validate_records(records: DataFrame) -> DataFrame:
     """One row per offending record and reason: delivery, seq, symbol, reason."""
     staged = _filled_stage(_parsed_stage(records)).withColumn("_bad", _invalid())
-    offending = _keep_rows(staged, "_bad")
+    offending = keep_rows(staged, "_bad")
     return offending.select(*POSITION, "symbol", F.explode(_reasons()).alias("reason"))
 
 
@@ -190,12 +190,6 @@ def fill_nulls(records: DataFrame) -> DataFrame:
     )
 
 
-def _keep_rows(df: DataFrame, keep: str) -> DataFrame:
-    """Rows whose boolean column ``keep`` is true, without a Filter (see the stage note)."""
-    once = F.when(F.col(keep), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
-    return df.select("*", F.explode(once).alias("_once")).drop("_once", keep)
-
-
 def drop_empty_bars(records: DataFrame) -> DataFrame:
     """Filled records except those whose eight measures are all 0."""
     filled = fill_nulls(records)
@@ -231,7 +225,7 @@ def clean_records(records: DataFrame, keep_position: bool = False) -> DataFrame:
         *[checked(v).alias(name) for name, v in outputs],
         checked(_kept_condition()).alias("_keep"),
     )
-    kept = _keep_rows(staged, "_keep")
+    kept = keep_rows(staged, "_keep")
     position = list(POSITION) if keep_position else []
     return kept.select(*position, *[name for name, _ in outputs])
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.functions import parse_feed_date, redact_tokens, valid_symbol
+from barflow.functions.rows import keep_rows
 from barflow.schema import OUTCOME_OK
 from barflow.sources.responses import BODY_SCHEMA, distinct_deliveries, with_outcome
 
@@ -74,9 +75,9 @@ def classified(responses: DataFrame) -> DataFrame:
 
 def skipped_responses_report(responses: DataFrame) -> DataFrame:
     """Responses that add no bars, with the reason; access tokens are masked in the error."""
+    failed = classified(responses).withColumn("_failed", F.col("outcome") != OUTCOME_OK)
     return (
-        classified(responses)
-        .where(F.col("outcome") != OUTCOME_OK)
+        keep_rows(failed, "_failed")
         .select(
             "delivery",
             "run_id",

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barflow.functions.rows import keep_rows
 from barflow.schema import FEED_FIELDS, FEED_RECORD_SCHEMA, OUTCOME_OK, RESPONSE_COLUMNS
 
 BODY_SCHEMA = T.ArrayType(FEED_RECORD_SCHEMA)
@@ -87,16 +88,14 @@ def _array_text() -> Column:
     return F.ltrim(F.col("body"), F.lit(JSON_WHITESPACE)).startswith("[")
 
 
-def response_outcome() -> Column:
-    """Outcome of a landed response: ``ok`` or the first skip reason that applies.
+def _objects_only(parsed: Column) -> Column:
+    """The parsed array when every element is an object; null otherwise (``[null]`` included)."""
+    return F.when(F.forall(parsed, lambda x: x.isNotNull()), parsed)
 
-    ``ok`` means no transport error, a status below 400 and a body that is a JSON array of one
-    or more objects. The array test needs the leading ``[`` because ``from_json`` would also
-    accept a lone object as a one-element array. The costlier tests that tell not-JSON from
-    other JSON run only for bodies that are not arrays of objects.
-    """
+
+def _outcome(parsed: Column) -> Column:
+    """Outcome of a response given its parsed body (null unless answered and array-like)."""
     body = F.col("body")
-    parsed = F.from_json(body, BODY_SCHEMA)
     array_outcome = (
         F.when(parsed.isNotNull(), F.when(F.size(parsed) > 0, OUTCOME_OK).otherwise("empty_array"))
         .when(F.json_array_length(body).isNotNull(), "not_array")
@@ -113,30 +112,51 @@ def response_outcome() -> Column:
     )
 
 
+def response_outcome() -> Column:
+    """Outcome of a landed response: ``ok`` or the first skip reason that applies.
+
+    ``ok`` means no transport error, a status below 400 and a body that is a JSON array of one
+    or more objects. The array test needs the leading ``[`` because ``from_json`` would also
+    accept a lone object as a one-element array, and null elements are rejected explicitly.
+    The costlier tests that tell not-JSON from other JSON run only for bodies that are not
+    arrays of objects. Prefer ``with_outcome``, which parses each body once.
+    """
+    return _outcome(
+        F.when(_answered() & _array_text(), _objects_only(F.from_json("body", BODY_SCHEMA)))
+    )
+
+
 def with_outcome(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("outcome", response_outcome())
+    """Responses with an ``outcome`` column; each body is parsed at most once."""
+    parsed = responses.withColumn(
+        "_parsed", F.when(_answered() & _array_text(), F.from_json("body", BODY_SCHEMA))
+    )
+    return parsed.withColumn("outcome", _outcome(_objects_only(F.col("_parsed")))).drop("_parsed")
 
 
 def usable_responses(responses: DataFrame) -> DataFrame:
     """Distinct deliveries whose body carries bar records (outcome ``ok``)."""
-    return (
-        with_outcome(distinct_deliveries(responses))
-        .where(F.col("outcome") == OUTCOME_OK)
-        .select(*USABLE_COLUMNS)
+    classified = with_outcome(distinct_deliveries(responses)).withColumn(
+        "_ok", F.col("outcome") == OUTCOME_OK
     )
+    return keep_rows(classified, "_ok").select(*USABLE_COLUMNS)
 
 
 def decode_records(responses: DataFrame) -> DataFrame:
     """One row per record of every usable response: delivery, 0-based seq, symbol, feed fields.
 
-    Bodies are parsed once. Rows whose body is not an array of objects yield nothing because
-    ``from_json`` returns null for them and ``posexplode`` of null or of [] emits no row; the
-    remaining cheap tests run before the parse. Copies of a delivery are not removed here.
+    Bodies are parsed once, in a projection of their own. Rows whose body is not an array of
+    objects yield nothing because the array is null for them and ``posexplode`` of null or of
+    [] emits no row; the remaining cheap tests run before the parse. Copies of a delivery are
+    not removed here.
     """
-    exploded = responses.where(_answered() & _array_text()).select(
+    parsed = responses.where(_answered() & _array_text()).select(
+        "delivery", "symbol", F.from_json("body", BODY_SCHEMA).alias("_recs")
+    )
+    exploded = parsed.select(
         "delivery",
         "symbol",
-        F.posexplode(F.from_json("body", BODY_SCHEMA)).alias("seq", "rec"),
+        F.posexplode(_objects_only(F.col("_recs"))).alias("seq", "rec"),
     )
     return exploded.select(
         "delivery", "seq", "symbol", *[F.col("rec")[f].alias(f) for f in FEED_FIELDS]

@@ -24,7 +24,7 @@ from barflow.operators.monitoring import utc_hour
 from barflow.schema import BAR_COLUMNS
 from barflow.session import new_scratch_dir
 from barflow.sinks.upsert import replace_keys
-from barflow.sources.responses import decode_records, response_outcome
+from barflow.sources.responses import decode_records, with_outcome
 
 
 def bar_log(responses: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def bar_log(responses: DataFrame) -> DataFrame:
 
 
 def response_health(responses: DataFrame) -> DataFrame:
-    unique = responses.dropDuplicates(["delivery"])
+    unique = with_outcome(responses.dropDuplicates(["delivery"]))
     return (
-        unique.select(utc_hour(F.col("requested_at")).alias("hour"), response_outcome().alias("outcome"))
+        unique.select(utc_hour(F.col("requested_at")).alias("hour"), "outcome")
         .groupBy("hour", "outcome")
         .agg(F.count(F.lit(1)).cast("bigint").alias("responses"))
     )

@@ -73,6 +73,9 @@ def test_skipped_bodies_add_nothing(spark):
         {"symbol": "FFF", "status": None, "body": None, "error": "timeout"},
         {"symbol": "GGG", "body": '[{"date": "2023-12-01", "minute": "09:30", "high": 1'},
         {"symbol": "HHH", "body": "[1, 2]"},
+        {"symbol": "III", "body": "[null]"},
+        {"symbol": "JJJ", "body": '[{"date": "2023-12-01", "minute": "09:30", "volume": 1}, null]'},
+        {"symbol": "KKK", "body": "null"},
     ]
     df = responses(spark, rows)
     cleaned = clean.clean_records(resp.decode_records(df))
@@ -81,6 +84,7 @@ def test_skipped_bodies_add_nothing(spark):
     assert reasons == {
         "BBB": "empty_array", "CCC": "http_status", "DDD": "not_json", "EEE": "not_array",
         "FFF": "transport_error", "GGG": "not_json", "HHH": "not_array",
+        "III": "not_array", "JJJ": "not_array", "KKK": "not_array",
     }
     assert {r.symbol for r in resp.usable_responses(df).collect()} == {"AAA"}
 
