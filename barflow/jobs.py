@@ -282,8 +282,8 @@ def stale_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bar_corrections_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys delivered in two or more differing versions."""
-    records = _records(spark, tables_dir)
-    return audits.bar_corrections_audit(clean.clean_records(records, keep_position=True))
+    # Copies of a response add no version and no delivery, so they need not be removed first.
+    return audits.bar_corrections_audit(_cleaned_with_position(spark, tables_dir))
 
 
 def compat_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,7 +358,8 @@ def run_symbol_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_symbols_per_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct symbols delivered per day (HyperLogLog++)."""
-    return approx.approx_distinct_symbols_per_date(clean_bars(spark, tables_dir))
+    # Distinct counts do not depend on copies of a response, so they need not be removed first.
+    return approx.approx_distinct_symbols_per_date(_cleaned_with_position(spark, tables_dir))
 
 
 def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
