@@ -23,6 +23,9 @@ from pyspark.sql import types as T
 
 from barflow.functions.rows import keep_rows
 from barflow.schema import FEED_FIELDS, FEED_RECORD_SCHEMA, OUTCOME_OK, RESPONSE_COLUMNS
+from barflow.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 BODY_SCHEMA = T.ArrayType(FEED_RECORD_SCHEMA)
 

@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.schema import RESPONSE_COLUMNS
+from barflow.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 # Documented request-rate limit of the API, requests per second across all callers.
 DEFAULT_RATE_PER_SECOND = 5.0
