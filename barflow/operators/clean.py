@@ -110,7 +110,7 @@ def _kept_condition() -> Column:
     return ~reduce(and_, [F.col(f"{_P}f_{m}") == 0 for m in _MEASURES])
 
 
-def _checks() -> list[tuple[str, Column]]:
+def _validation_checks() -> list[tuple[str, Column]]:
     """(reason, condition) pairs over the stage-2 columns."""
     return [
         ("bad_date", F.col(f"{_P}date_text").isNotNull() & F.col(f"{_P}date").isNull()),
@@ -129,11 +129,11 @@ def _checks() -> list[tuple[str, Column]]:
 
 
 def _invalid() -> Column:
-    return reduce(lambda a, b: a | b, [cond for _, cond in _checks()])
+    return reduce(lambda a, b: a | b, [cond for _, cond in _validation_checks()])
 
 
 def _reasons() -> Column:
-    return F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in _checks()]), lambda r: r.isNotNull())
+    return F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in _validation_checks()]), lambda r: r.isNotNull())
 
 
 def validate_records(records: DataFrame) -> DataFrame:
