@@ -14,6 +14,9 @@ Layout:
 * ``plans`` -- whole batch jobs (ingest, one run, backfill) built from the above.
 * ``streaming`` -- Structured Streaming forms of ingest and monitoring.
 * ``jobs`` -- one function per named query, taking ``(spark, tables_dir)``.
+* ``session`` -- scratch folders under the session's checkpoint directory.
+* ``shipping`` -- executor-side Python shipped with the task.
+* ``testing`` -- multiset comparison of query results across engines.
 """
 
 __all__ = ["schema"]
