@@ -30,3 +30,20 @@ def test_hot_symbol_day_spreads_over_tasks(spark):
     assert sum(sizes) == n
     assert len(sizes) >= 4
     assert max(sizes) <= 2.5 * (n / len(sizes))
+
+
+def test_spread_adds_no_shuffle_to_a_wide_input(spark):
+    from barflow.session import new_scratch_dir
+    from barflow.sources.responses import spread
+    from barflow.sources.tables import Tables
+
+    from conftest import tables_dir
+
+    responses = Tables(spark, tables_dir("sf0.01")).responses
+    narrow_plan = spread(responses.coalesce(1))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in narrow_plan
+    path = new_scratch_dir(spark, "test")
+    responses.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(path)
+    wide = spark.read.parquet(path)
+    assert wide.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert "Exchange" not in spread(wide)._jdf.queryExecution().executedPlan().toString()
