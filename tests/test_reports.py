@@ -77,3 +77,13 @@ def test_clean_bars_on_odd_copy(spark):
     got = spark_rows(jobs.clean_bars(spark, tables_dir("odd")))
     want = duck("odd").execute(clean_sql.CLEAN_BARS).fetchall()
     assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_preview_is_a_sub_multiset_of_the_store(spark, scale):
+    from barflow.testing import normalize_rows
+
+    got = normalize_rows(spark_rows(jobs.preview_limit(spark, tables_dir(scale))))
+    store = normalize_rows(duck(scale).execute("SELECT * FROM bar_history").fetchall())
+    assert sum(got.values()) == min(20, sum(store.values()))
+    assert not (got - store)
