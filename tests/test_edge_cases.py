@@ -199,3 +199,19 @@ def test_preview_limits(spark):
     assert preview(df, 0).count() == 0
     assert preview(df, 2).count() == 2
     assert [r.minute for r in preview(df, 2, order_by=["minute"]).collect()] == ["09:30:00", "09:31:00"]
+
+
+def test_backfill_range_still_validates_records_outside_it(spark):
+    from barflow.plans.ingest import latest_batch
+
+    body = json.dumps([
+        {"date": "2023-12-01", "minute": "09:30", "volume": 1},
+        {"date": "2023-11-31", "minute": "09:30", "volume": 0},
+    ])
+    df = responses(spark, [{"symbol": "AAA", "body": body}])
+    in_range = F.col("date").between(F.lit(DAY), F.lit(DAY))
+    with pytest.raises(Exception, match="invalid bar record"):
+        latest_batch(df, record_filter=in_range).collect()
+    good = json.dumps([{"date": "2023-12-01", "minute": "09:30", "volume": 1}, {"date": "2023-11-30", "minute": "09:30", "volume": 2}])
+    rows = latest_batch(responses(spark, [{"symbol": "AAA", "body": good}]), record_filter=in_range).collect()
+    assert [(r.date, r.minute) for r in rows] == [(DAY, "09:30:00")]
