@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import decontamination, mixing, near_duplicates, neighbours
+from barflow.llm import decontamination, html_text, language_model, mixing, near_duplicates, neighbours, repeats, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,6 +29,34 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marked.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without the parts that belong to its site."""
+    texts = html_text.main_texts(_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document. A quarter of the ids is held out from all training, to
+    measure how well the scores fit labels that they have not seen."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    scores = toxicity.toxicity_scores(documents.withColumn("learn", ~held_out), labels.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats earlier passages of 100 bytes, and a digest of the rest."""
+    left = repeats.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a language model trained on four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    documents = _table(spark, tables_dir, "documents").withColumn("learn", ~held_out)
+    return language_model.score_texts(documents).withColumn("held_out", ~F.col("learn")).drop("learn")
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and how many of their words."""
     documents, items = (_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
