@@ -9,8 +9,9 @@ are named anew over longer and longer strings until they are unique or reach 100
 Two things keep the rounds small. The first round does not name every position: of the prefixes
 inside each 100-byte string only the one with the smallest hash is posted, and equal strings
 choose the same one. All strings that share such an anchor stand together, so the second round
-names them all at once; only where neighbouring texts differ does the third look at single
-strings. And each task settles what repeats within its own rows before anything is shuffled, so
+names them all at once. Where neighbouring texts differ, the third names the anchor with half of
+what is missing to 100 bytes before it and after it: a repeated string holds one of the two. Only
+strings for which that name occurs twice are named singly. And each task settles what repeats within its own rows before anything is shuffled, so
 a passage that very many documents share costs one row per task.
 """
 
@@ -34,8 +35,8 @@ PREFIX = 24
 #: A document's place in the order: null ids come first.
 NO_ID = -(2**63)
 
-ANCHORS = "name long, span long, doc long, place long, strings int, repeated boolean"
-STRINGS = "name long, doc long, place long, repeated boolean"
+ANCHORS = "name long, span long, doc long, place long, strings int, sides long, repeated boolean"
+STRINGS = "name long, doc long, place long, strings int, repeated boolean"
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -49,13 +50,15 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _anchors(data: np.ndarray, bounds: np.ndarray, hasher: SpanHasher, length: int) -> np.ndarray:
-    """Columns name, span, row, start and strings: the anchors of one chunk of texts.
+    """Columns name, span, row, start, strings and sides: the anchors of one chunk of texts.
 
     ``strings`` consecutive strings of ``length`` bytes, the first at ``start``, have the same
     anchor; ``span`` names the bytes that they cover together with the anchor's place in them.
+    ``sides`` packs 16 bits each of the names to the left and right and the anchor's distance
+    from ``start``, which is below 256 for the lengths allowed.
     """
     if len(data) < length:
-        return np.zeros((5, 0), np.int64)
+        return np.zeros((6, 0), np.int64)
     hasher.load(data)
     at = np.arange(len(data) - PREFIX + 1)
     names = hasher.spans(at, at + PREFIX)
@@ -70,9 +73,18 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, hasher: SpanHasher, length: i
     change = np.concatenate(([True], anchor[1:] != anchor[:-1], [True]))
     first = np.flatnonzero(inside & (change[:-1] | ~np.concatenate(([False], inside[:-1]))))
     last = np.flatnonzero(inside & (change[1:] | ~np.concatenate((inside[1:], [False]))))
-    span = hasher.spans(first, last + length) + (anchor[first] - first).astype(np.uint64) * SpanHasher.MIX
+    chosen = anchor[first]
+    span = hasher.spans(first, last + length) + (chosen - first).astype(np.uint64) * SpanHasher.MIX
+    half, before = (length - PREFIX) // 2, chosen - first
+    left, right = before >= half, last > chosen - half
+    sides = [span.copy(), span.copy()]
+    sides[0][left] = hasher.spans(chosen[left] - half, chosen[left] + PREFIX)
+    sides[1][right] = hasher.spans(chosen[right], chosen[right] + PREFIX + half)
+    packed = (sides[0] >> np.uint64(48) << np.uint64(24)) | (sides[1] >> np.uint64(48) << np.uint64(8))
     row = np.searchsorted(bounds, first, "right") - 1
-    return np.stack([names[anchor[first]].view(np.int64), span.view(np.int64), row, first - bounds[row], last - first + 1])
+    return np.stack(
+        [names[chosen].view(np.int64), span.view(np.int64), row, first - bounds[row], last - first + 1, packed.view(np.int64) | before]
+    )
 
 
 def _repeated(doc: np.ndarray, place: np.ndarray, *names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,8 +103,25 @@ def _places(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.array([crc32(raw[a:b]) >> 1 for a, b in zip(bounds[:-1], bounds[1:])], np.int64) << 32
 
 
-def _batch(arrays: list, names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], names)
+def _settled(names: list[np.ndarray], doc: np.ndarray, place: np.ndarray, strings: np.ndarray, sides: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows to shuffle by name: the first of each name, and what repeats within these rows.
+
+    The latter needs no other task. It is joined to long runs, each under a name of its own that
+    spreads them evenly.
+    """
+    order, repeated = _repeated(doc, place, *names)
+    first, known = order[~repeated], order[repeated]
+    known = known[np.lexsort((place[known], doc[known]))]
+    d, p, n = doc[known], place[known], strings[known]
+    new = np.flatnonzero(np.concatenate(([True], (d[1:] != d[:-1]) | (p[1:] != p[:-1] + n[:-1]))) if len(d) else [])
+    d, p, n = d[new], p[new], np.add.reduceat(n, new) if len(new) else n
+    own = d * 0x2545F4914F6CDD1D ^ p * 0x5851F42D4C957F2D
+    columns = [np.concatenate((x[first], own)) for x in names]
+    columns += [np.concatenate((x[first], y)) for x, y in ((doc, d), (place, p), (strings, n))]
+    columns += [np.concatenate((x[first], np.zeros(len(d), np.int64))) for x in sides]
+    columns[len(names) + 2] = columns[len(names) + 2].astype(np.int32)
+    labels = ["name", "span"][: len(names)] + ["doc", "place", "strings"] + ["sides"][: len(sides)] + ["repeated"]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, np.arange(len(columns[0])) >= len(first))], labels)
 
 
 def _post_anchors(texts: DataFrame, length: int) -> DataFrame:
@@ -101,12 +130,11 @@ def _post_anchors(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             ids, found = batch.column("doc").to_numpy(), []
             for first, end, data, bounds in chunks(batch.column("text")):
-                name, span, row, start, strings = _anchors(data, bounds, hasher, length)
-                found.append((name, span, ids[first:end][row], _places(data, bounds)[row] + start, strings))
-            name, span, doc, place, strings = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 5
-            order, repeated = _repeated(doc, place, name, span)
-            columns = [x[order] for x in (name, span, doc, place)]
-            yield _batch([*columns, strings[order].astype(np.int32), repeated], ["name", "span", "doc", "place", "strings", "repeated"])
+                name, span, row, start, strings, sides = _anchors(data, bounds, hasher, length)
+                found.append((name, span, ids[first:end][row], _places(data, bounds)[row] + start, strings, sides))
+            if found:
+                name, span, doc, place, strings, sides = map(np.concatenate, zip(*found))
+                yield _settled([name, span], doc, place, strings, [sides])
 
     return texts.mapInArrow(run, ANCHORS)
 
@@ -117,20 +145,39 @@ def _post_strings(wanted: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
-            data, bounds = flat_utf8(batch.column("text"))
+            data, bounds = flat_utf8(_unpacked(batch.column("packed")))
             found = []
             for i, (doc, check, spans) in enumerate(zip(batch.column("doc").to_pylist(), batch.column("check").to_pylist(), batch.column("spans"))):
                 start, strings = (spans.values.field(c).to_numpy().astype(np.int64) for c in ("start", "strings"))
                 hasher.load(data[bounds[i] : bounds[i + 1]])
                 at = np.repeat(start - np.cumsum(strings) + strings, strings) + np.arange(strings.sum())
                 found.append((hasher.spans(at, at + length).view(np.int64), np.full(len(at), doc), at + (check << 32)))
-            name, doc, place = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 3
-            order, repeated = _repeated(doc, place, name)
-            yield _batch([name[order], doc[order], place[order], repeated], ["name", "doc", "place", "repeated"])
+            if found:
+                name, doc, place = map(np.concatenate, zip(*found))
+                yield _settled([name], doc, place, np.ones(len(name), np.int64), [])
 
     return wanted.mapInArrow(run, STRINGS)
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with its ``text`` compressed to ``packed``, to shuffle fewer bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = flat_utf8(batch.column("text"))
+            raw = memoryview(np.ascontiguousarray(data))
+            sizes = np.diff(bounds).astype("<u4")
+            packed = [n.tobytes() + pa.compress(raw[a:b], codec="zstd", asbytes=True) for n, a, b in zip(sizes, bounds[:-1], bounds[1:])]
+            yield batch.drop_columns(["text"]).append_column("packed", pa.array(packed, pa.binary()))
+
+    return docs.mapInArrow(run, docs.drop("text").schema.add("packed", "binary"))
+
+
+def _unpacked(packed: pa.Array) -> pa.Array:
+    texts = (pa.decompress(x[4:], int.from_bytes(x[:4], "little"), codec="zstd", asbytes=True) for x in packed.to_pylist())
+    return pa.array(texts, pa.large_binary()).cast(pa.large_string())
+
+
 def _per_text(spans: DataFrame) -> DataFrame:
     """(doc, check, spans): the spans of each text in one row; their number is bounded by it."""
     start = F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")
@@ -147,42 +194,53 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     freely and never cross documents. Null ids come first in the order. Rows that repeat both
     id and text count as one document and get the same result; different texts under one id are
     ordered by a checksum. Extra columns are kept, ones named like the new ones replaced.
+    ``length`` may be from 25 to 279.
     """
+    if not PREFIX < length < PREFIX + 256:
+        raise ValueError(f"length must be over {PREFIX} and below {PREFIX + 256}")
     check = F.shiftright(F.crc32(F.coalesce("text", F.lit(""))), 1)
     keyed = docs.drop("kept", "n_bytes", "n_removed", "n_spans").withColumns(
         {"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_check": check}
     )
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"), "text")
-    anchors = materialize(_post_anchors(texts, length), "anchors")
-
-    by_span = Window.partitionBy("name", "span").orderBy("doc", "place")
-    by_name = Window.partitionBy("name")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = {"left": F.shiftright("sides", 24), "right": F.shiftright("sides", 8).bitwiseAND(F.lit(0xFFFF))}
+    differs = lambda *by: F.min("span").over(Window.partitionBy("name", *by)) != F.max("span").over(Window.partitionBy("name", *by))
     ranked = (
-        anchors.where("NOT repeated")
+        _post_anchors(texts, length)
         .repartition(parts, "name")
-        .withColumn("repeated", F.rank().over(by_span) > 1)
-        .withColumn("open", F.min("span").over(by_name) != F.max("span").over(by_name))
+        .withColumn("repeated", F.col("repeated") | (F.rank().over(Window.partitionBy("name", "span").orderBy("doc", "place")) > 1))
+        .withColumn("open", differs())
         .where("repeated OR open")
-        .select("doc", "place", "strings", "repeated")
+        .withColumns(side)
+        .withColumns({"left": differs("left"), "right": differs("right")})
+        .where("repeated OR left OR right")
     )
-    ranked = materialize(ranked, "ranked")
-
-    wanted = _per_text(ranked.where("NOT repeated"))
-    wanted = wanted.join(keyed.select("_doc", "_check", "text"), (F.col("doc") == F.col("_doc")) & (F.col("check") == F.col("_check")))
-    strings = materialize(_post_strings(wanted.select("doc", "check", "spans", "text"), length), "strings")
-    later = strings.where("NOT repeated").withColumn("repeated", F.rank().over(Window.partitionBy("name").orderBy("doc", "place")) > 1)
+    # An open anchor's strings reach at least half of the missing bytes to its left, or to its right.
+    lefts = F.greatest(F.lit(0), F.least("strings", F.col("sides").bitwiseAND(F.lit(0xFF)).cast("int") - (length - PREFIX) // 2 + 1))
+    part = lambda first, strings: F.struct((F.col("place") + first).alias("place"), strings.alias("strings"))
+    pieces = F.when(F.col("repeated"), F.array(part(F.lit(0), F.col("strings")))).otherwise(
+        F.array(
+            part(F.lit(0), F.when(F.col("left"), lefts).otherwise(0)),
+            part(lefts, F.when(F.col("right"), F.col("strings") - lefts).otherwise(0)),
+        )
+    )
+    ranked = materialize(ranked.select("doc", "repeated", F.inline(pieces)).where("strings > 0"), "ranked")
 
-    known = [anchors, ranked, *(x.withColumn("strings", F.lit(1)) for x in (strings, later))]
-    spans = [x.where("repeated").select("doc", "place", "strings") for x in known]
-    spans = _per_text(spans[0].unionByName(spans[1]).unionByName(spans[2]).unionByName(spans[3]))
-    joined = keyed.join(spans, (F.col("doc") == F.col("_doc")) & (F.col("check") == F.col("_check")), "left")
+    packed = _packed(keyed.select("_doc", "_check", "text"))
+    same = (F.col("doc") == F.col("_doc")) & (F.col("check") == F.col("_check"))
+    wanted = _per_text(ranked.where("NOT repeated")).join(packed, same).select("doc", "check", "spans", "packed")
+    strings = _post_strings(wanted, length).withColumn(
+        "repeated", F.col("repeated") | (F.rank().over(Window.partitionBy("name").orderBy("doc", "place")) > 1)
+    )
+    spans = _per_text(ranked.unionByName(strings.drop("name")).where("repeated"))
+    joined = _packed(keyed).join(spans, same, "left")
     keep = [c for c in docs.columns if c not in ("text", "kept", "n_bytes", "n_removed", "n_spans")]
-    source = joined.select(*keep, F.col("text").alias("_text"), F.col("spans").alias("_spans"))
+    source = joined.select(*keep, F.col("packed").alias("_packed"), F.col("spans").alias("_spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = flat_utf8(batch.column("_text"))
+            data, bounds = flat_utf8(_unpacked(batch.column("_packed")))
             kept, removed, n_spans = [], [], []
             for i, spans in enumerate(batch.column("_spans")):
                 text = data[bounds[i] : bounds[i + 1]]
@@ -197,7 +255,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 n_spans.append(int((gone & ~np.concatenate(([False], gone[:-1]))).sum()) if len(gone) else 0)
             for name, column in (("kept", pa.array(kept, pa.binary())), ("n_bytes", pa.array(np.diff(bounds))), ("n_removed", pa.array(removed, pa.int64())), ("n_spans", pa.array(n_spans, pa.int64()))):
                 batch = batch.append_column(name, column)
-            yield batch.drop_columns(["_text", "_spans"])
+            yield batch.drop_columns(["_packed", "_spans"])
 
     schema = docs.select(*keep).schema.add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
     return source.mapInArrow(run, schema)
