@@ -10,13 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import decontamination, html_text, language_model, mixing, near_duplicates, neighbours, repeats, toxicity
+from barflow.llm import decontamination, html_text, language_model, licenses, mixing, near_duplicates, neighbours, repeats, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents hold the notice of a known license, to decide whether they may be used."""
+    notices = spark.createDataFrame(licenses.NOTICES, "license string, text string")
+    return licenses.find_notices(_table(spark, tables_dir, "documents"), notices)
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding, by inner product."""
     vectors = _table(spark, tables_dir, "embeddings")
