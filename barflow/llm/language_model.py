@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barflow.llm.buffers import LOWER, WHITE, SpanHasher, chunks, word_spans
-from barflow.llm.stage import materialize
+from barflow.llm.stage import hash_sample, materialize
 
 #: Hidden states, words emitted as such, classes of other words, and words whose counts are
 #: broadcast.
@@ -153,9 +153,9 @@ def _starting_point(texts: list[str], frequent: np.ndarray) -> tuple[np.ndarray,
     return model
 
 
-def train(texts: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
+def train(texts: DataFrame, n_texts: int, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
     """Start, move and emission probabilities, by Baum-Welch over all of ``texts``."""
-    sample = texts.where(F.octet_length("text") < 20_000).orderBy(F.xxhash64("text")).select("text").limit(SAMPLE_TEXTS)
+    sample = hash_sample(texts.where(F.octet_length("text") < 20_000), "doc_id", SAMPLE_TEXTS, n_texts).select("text")
     model = _starting_point([r["text"] for r in sample.collect()], frequent)
     size = len(frequent) + 1 + CLASSES
     columns = [f"s{k}" for k in range(STATES)]
@@ -179,6 +179,16 @@ def train(texts: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
     return model
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The words above the lowest count that at most ``most`` words reach, most frequent first."""
+    level = F.floor(F.log2("n") * 16)
+    levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    reached = np.cumsum([r["count"] for r in levels])
+    lowest = [r["level"] for r, n in zip(levels, reached) if n <= most]
+    top = counts.where(level >= (lowest[-1] if lowest else 2**31)).toPandas().astype({"word": "int64", "n": "int64"})
+    return top.sort_values(["n", "word"], ascending=[False, True])
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text, and learn, if given).
 
@@ -194,7 +204,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     texts = docs.where("learn")
     counts = materialize(word_counts(texts), "word-counts")
     ends = texts.count()
-    top = counts.orderBy(F.desc("n"), "word").limit(BROADCAST_COUNTS).toPandas().astype({"word": "int64", "n": "int64"})
+    top = _most_frequent(counts, BROADCAST_COUNTS)
     frequent = np.sort(top["word"].to_numpy()[:FREQUENT])
     top = top.sort_values("word")
     top_words, top_n = top["word"].to_numpy(), top["n"].to_numpy()
@@ -204,7 +214,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     # What the frequent words take from their class: only the others are chosen within it.
     common = top[top["word"].isin(frequent)].groupby("kind")["n"].agg(["sum", "size"]).reindex(range(CLASSES), fill_value=0)
     within = np.log10((kinds["n"] - common["sum"] + 0.5 * (kinds["words"] - common["size"] + 1)).to_numpy(float))
-    model = train(texts, frequent)
+    model = train(texts, ends, frequent)
     base_total = float(np.log10(n_total + 0.5 * (n_distinct + 1)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

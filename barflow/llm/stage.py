@@ -1,8 +1,9 @@
-"""Write an intermediate result to the shared scratch folder and read it back."""
+"""Intermediate results in the shared scratch folder, and samples of fixed size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barflow.session import new_scratch_dir
 
@@ -16,3 +17,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = new_scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hash_sample(df: DataFrame, key: str, rows: int, total: int) -> DataFrame:
+    """About ``rows`` of the ``total`` rows of ``df``, always the same ones, chosen by ``key``.
+
+    Unlike an ordered limit it needs no sort, and nothing but the sample leaves a task.
+    """
+    share = min(1.0, rows / max(1, total))
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(2**31)) < int(share * 2**31))

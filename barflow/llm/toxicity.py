@@ -23,10 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barflow.llm.stage import materialize
+from barflow.llm.stage import hash_sample, materialize
 
 #: Labelled documents that the lexicon is mined from, and documents that the linear classifier
-#: is trained on, at most. Both samples are chosen by a hash of the id.
+#: is trained on, about. Both samples are chosen by a hash of the id.
 LABELLED_ROWS, TRAINING_ROWS = 20_000, 50_000
 
 #: Lengths of word beginnings; 0 stands for whole words. Voters per kind.
@@ -59,7 +59,8 @@ def _likeness(text: str) -> int:
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(text, toxic) for a bounded sample of labelled rows, one of each group of near copies."""
-    sample = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").orderBy(F.xxhash64("doc_id")).limit(LABELLED_ROWS)
+    usable = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    sample = hash_sample(usable, "doc_id", LABELLED_ROWS, usable.count())
     sample = docs.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "toxic")), "doc_id")
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +193,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     cast = np.array([r["votes"] for r in combinations])
     table = (cast[:, None] >> np.arange(len(KINDS) * VOTERS) & 1).astype(float)
     posterior = dict(zip(cast.tolist(), fit_label_model(table, np.array([r["count"] for r in combinations], float), prior)))
-    sample = voted.orderBy(F.xxhash64("doc_id")).select("held", "votes").limit(TRAINING_ROWS).collect()
+    sample = hash_sample(voted, "doc_id", TRAINING_ROWS, sum(r["count"] for r in combinations)).select("held", "votes").collect()
     weights, bias = fit_linear([np.array(r["held"], np.int64) for r in sample], np.array([posterior[r["votes"]] for r in sample]), len(entries))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
