@@ -1,7 +1,8 @@
 """Strict parsing of feed text: dates, minutes of the day and numbers.
 
 Every function returns null for text it rejects, so callers can tell "absent" (null in, null
-out) from "malformed" (non-null in, null out) and decide whether to fail.
+out) from "malformed" (non-null in, null out) and decide whether to fail. Patterns end in ``\\z``,
+because ``$`` would also accept a final line break.
 """
 
 from __future__ import annotations
@@ -10,15 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Non-numeric words the feed may send for a number, read as IEEE specials.
 SPECIAL_NUMBER_WORDS = ("NaN", "Infinity", "-Infinity")
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT_DATE = r"^[0-9]{8}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COMPACT_DATE = r"^[0-9]{8}\z"
 # 24-hour H:mm or HH:mm, hour 0 to 23 and minute 0 to 59.
-CLOCK_MINUTE = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]$"
+CLOCK_MINUTE = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 
 
 def parse_feed_date(text: Column) -> Column:

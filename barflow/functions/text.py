@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A fetchable symbol: one upper-case letter, then up to nine upper-case letters, digits or dots.
-VALID_SYMBOL = r"^[A-Z][A-Z0-9.]{0,9}$"
+VALID_SYMBOL = r"^[A-Z][A-Z0-9.]{0,9}\z"
 
 # Query-string access token: the value after 'token=' up to the next '&' or the end.
 TOKEN_VALUE = r"token=[^&]*"
