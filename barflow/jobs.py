@@ -28,20 +28,20 @@ from barflow.streaming import monitors
 from barflow.streaming.source import response_stream
 
 
-def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded records of the distinct usable deliveries (JVM decoder)."""
-    return resp.decode_records(resp.distinct_deliveries(Tables(spark, tables_dir).responses))
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed responses, dealt over ``spark.barflow.decode.tasks`` tasks if that is set."""
+    tasks = spark.conf.get("spark.barflow.decode.tasks", None)
+    return resp.spread(Tables(spark, tables_dir).responses, int(tasks) if tasks else None)
 
 
-def _raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of the usable deliveries with every field as exact body text."""
-    return resp.raw_records(resp.usable_responses(Tables(spark, tables_dir).responses))
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the distinct usable deliveries, each field as the exact text of the body."""
+    return resp.decode_records(resp.distinct_deliveries(_landed(spark, tables_dir)))
 
 
 def _cleaned_with_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned bars of every landed response with delivery and seq; copies are not removed."""
-    records = resp.decode_records(resp.spread(Tables(spark, tables_dir).responses))
-    return clean.clean_records(records, keep_position=True)
+    return clean.clean_records(resp.decode_records(_landed(spark, tables_dir)), keep_position=True)
 
 
 def _latest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,12 +64,12 @@ def skip_failed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_payload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per bar record of every usable response, each field as the exact text of the body."""
-    return _raw_records(spark, tables_dir)
+    return _records(spark, tables_dir)
 
 
 def tag_and_rename(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw records with the requested symbol as Ticker and open/close under their stored names."""
-    return clean.tag_and_rename(_raw_records(spark, tables_dir))
+    return clean.tag_and_rename(_records(spark, tables_dir))
 
 
 def parse_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The staging batch of all landed responses; ``clean_batch`` also exposes the skipped ones."""
-    return clean_batch(Tables(spark, tables_dir).responses).bars
+    return clean_batch(_landed(spark, tables_dir)).bars
 
 
 def coercion_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,7 +288,8 @@ def bar_corrections_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compat_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys on which the historical and the corrected update rule store different open prices."""
-    return audits.compat_divergence(_latest_batch(spark, tables_dir), Tables(spark, tables_dir).bar_history)
+    batch = materialize_batch(spark, _latest_batch(spark, tables_dir))
+    return audits.compat_divergence(batch, Tables(spark, tables_dir).bar_history)
 
 
 # Runs, responses and watchlist --------------------------------------------------------------
@@ -397,8 +398,6 @@ def response_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Tables, layout and loads -------------------------------------------------------------------
 
 
-
-
 def _new_store(spark: SparkSession, history: DataFrame | None) -> BarStore:
     """A fresh target and staging table; the target starts as ``history`` in clustered layout."""
     root = new_scratch_dir(spark, "store")
@@ -454,7 +453,7 @@ def staged_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _ingest(spark, tables_dir, updates=merge.DEFAULT_UPDATES, responses=None, record_filter=None):
     t = Tables(spark, tables_dir)
     store = _new_store(spark, t.bar_history)
-    landed = t.responses if responses is None else responses
+    landed = _landed(spark, tables_dir) if responses is None else responses
     return ingest(spark, landed, store, updates=updates, record_filter=record_filter).target
 
 

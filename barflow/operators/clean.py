@@ -6,8 +6,7 @@ to doubles; fill null and NaN measures with 0 and a null label with ``'0'``; dro
 eight measures are all 0; round to the stored decimal types.
 
 Every step is a column expression, so the whole chain is one narrow stage with no shuffle and
-no Python. Input is the record frame of ``barflow.sources.responses.decode_records`` (or
-``raw_records``): delivery, seq, symbol and the eleven feed fields as text.
+no Python. Input is the record frame of ``barflow.sources.responses.decode_records``: delivery, seq, symbol and the eleven feed fields as text.
 
 Validation covers every record, including those later dropped as empty: a malformed date or
 minute, an out-of-range or infinite measure, or over-long text fails the job; a null key fails
@@ -84,15 +83,28 @@ def _parsed_stage(records: DataFrame) -> DataFrame:
         parse_feed_date(F.col("date")).alias(f"{_P}date"),
         parse_feed_minute(F.col("minute")).alias(f"{_P}minute"),
         *[_coerced(f).alias(f"{_P}{stored_name(f)}") for f in FEED_MEASURES],
+        *[F.col(f).alias(f"{_P}t_{stored_name(f)}") for f in FEED_MEASURES],
     )
 
 
 _MEASURES = tuple(stored_name(f) for f in FEED_MEASURES)
 
 
-def _filled_stage(parsed: DataFrame) -> DataFrame:
-    """Stage 2: filled doubles, stored decimals and the filled label, each computed once."""
+def _written_decimal(measure: str) -> Column:
+    """The written decimal value rounded half up to the stored type; null when out of range."""
+    value = F.col(f"{_P}{measure}")
+    absent = value.isNull() | F.isnan(value)
+    dtype = STORED_TYPES[measure]
+    return F.when(absent, F.lit(0).cast(dtype)).otherwise(F.col(f"{_P}t_{measure}").try_cast(dtype))
+
+
+def _filled_stage(parsed: DataFrame, from_text: bool = True) -> DataFrame:
+    """Stage 2: filled doubles, stored decimals and the filled label, each computed once.
+
+    Decimals come from the written text, or with ``from_text`` off from the filled doubles.
+    """
     filled = {m: fill_measure(F.col(f"{_P}{m}")) for m in _MEASURES}
+    stored = {m: _written_decimal(m) if from_text else to_stored_decimal(filled[m], STORED_TYPES[m]) for m in _MEASURES}
     return parsed.select(
         *POSITION,
         "symbol",
@@ -102,7 +114,7 @@ def _filled_stage(parsed: DataFrame) -> DataFrame:
         f"{_P}minute",
         F.coalesce(F.col(f"{_P}label_text"), F.lit("0")).alias(f"{_P}label"),
         *[filled[m].alias(f"{_P}f_{m}") for m in _MEASURES],
-        *[to_stored_decimal(filled[m], STORED_TYPES[m]).alias(f"{_P}s_{m}") for m in _MEASURES],
+        *[stored[m].alias(f"{_P}s_{m}") for m in _MEASURES],
     )
 
 
@@ -198,7 +210,7 @@ def drop_empty_bars(records: DataFrame) -> DataFrame:
     return filled.where(kept)
 
 
-def clean_records(records: DataFrame, keep_position: bool = False) -> DataFrame:
+def clean_records(records: DataFrame, keep_position: bool = False, from_text: bool = True) -> DataFrame:
     """Records to stored bars: tag, rename, parse, coerce, fill, drop empty, round.
 
     Every output column carries the validation check: the first invalid record raises, so no
@@ -206,7 +218,8 @@ def clean_records(records: DataFrame, keep_position: bool = False) -> DataFrame:
     empty. Because the check sits in the columns themselves, a predicate that the optimizer
     moves below this step (such as an inferred ``isnotnull`` on a key before a join) still
     evaluates it and no invalid record can be dropped silently. With ``keep_position`` the
-    result also carries delivery and seq.
+    result also carries delivery and seq. Values are rounded from the written text, or with
+    ``from_text`` off from their doubles.
     """
     invalid = _invalid()
     fail = _fail_on_invalid(_reasons())
@@ -220,7 +233,7 @@ def clean_records(records: DataFrame, keep_position: bool = False) -> DataFrame:
         ("minute", F.col(f"{_P}minute")),
         ("label", F.col(f"{_P}label")),
     ] + [(m, F.col(f"{_P}s_{m}")) for m in _MEASURES]
-    staged = _filled_stage(_parsed_stage(records)).select(
+    staged = _filled_stage(_parsed_stage(records), from_text).select(
         *POSITION,
         *[checked(v).alias(name) for name, v in outputs],
         checked(_kept_condition()).alias("_keep"),
@@ -231,8 +244,9 @@ def clean_records(records: DataFrame, keep_position: bool = False) -> DataFrame:
 
 
 def conform_schema(records: DataFrame) -> DataFrame:
-    """Kept records with delivery and seq, rounded to the stored types (fails as clean_records)."""
-    return clean_records(records, keep_position=True)
+    """Kept records with delivery and seq, their doubles rounded to the stored types (fails as
+    clean_records)."""
+    return clean_records(records, keep_position=True, from_text=False)
 
 
 def coercion_quarantine(records: DataFrame) -> DataFrame:

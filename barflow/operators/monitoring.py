@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from barflow.functions import parse_feed_date, redact_tokens, valid_symbol
 from barflow.functions.rows import keep_rows
 from barflow.schema import OUTCOME_OK
-from barflow.sources.responses import BODY_SCHEMA, distinct_deliveries, with_outcome
+from barflow.sources.responses import distinct_deliveries, parsed_records, with_outcome
 
 SUCCESS = "success"
 
@@ -101,7 +101,7 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
 
 def response_body_profile(usable: DataFrame) -> DataFrame:
     """Per usable delivery: records, body size in UTF-8 bytes and distinct date texts."""
-    parsed = usable.select("delivery", "symbol", "body", F.from_json("body", BODY_SCHEMA).alias("recs"))
+    parsed = usable.select("delivery", "symbol", "body", parsed_records().alias("recs"))
     dates = F.filter(F.transform("recs", lambda r: r["date"]), lambda d: d.isNotNull())
     return parsed.select(
         "delivery",
@@ -115,7 +115,7 @@ def response_body_profile(usable: DataFrame) -> DataFrame:
 def late_deliveries(usable: DataFrame, min_lag_days: int = 5) -> DataFrame:
     """Usable responses whose latest bar date lies ``min_lag_days`` or more before the request."""
     parsed = usable.select(
-        "delivery", "symbol", "requested_at", F.from_json("body", BODY_SCHEMA).alias("recs")
+        "delivery", "symbol", "requested_at", parsed_records().alias("recs")
     )
     bar_dates = F.transform("recs", lambda r: parse_feed_date(r["date"]))
     with_date = parsed.select(

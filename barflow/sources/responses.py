@@ -3,29 +3,20 @@
 A response row holds one HTTP exchange for one symbol. The landing is at-least-once, so a
 response can be stored twice; copies share ``delivery`` and are identical.
 
-Decoding has two forms:
-
-* ``decode_records`` parses bodies on the JVM with ``from_json``. Field values arrive as text;
-  JSON numbers are re-rendered by the parser (``23.00`` becomes ``23.0``), which does not change
-  their numeric value. Cleaning, deduplication and the ingest use this form.
-* ``raw_records`` keeps every number exactly as written in the body. No built-in function can do
-  that, so it runs a small Arrow-batched decoder on the executors. Only the raw-text views use it.
+Bodies are parsed on the JVM with ``from_json``. That parser would re-render numbers (``23.00``
+becomes ``23.0``, long ones lose digits), so numbers are put in quotes first and arrive exactly
+as written. It would also ignore text after the end of the JSON value and accept single quotes;
+the body is therefore parsed as the only element of an array, with strict options.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.functions.rows import keep_rows
 from barflow.schema import FEED_FIELDS, FEED_RECORD_SCHEMA, OUTCOME_OK, RESPONSE_COLUMNS
-from barflow.shipping import ship_by_value
-
-ship_by_value(__name__)
 
 BODY_SCHEMA = T.ArrayType(FEED_RECORD_SCHEMA)
 
@@ -35,52 +26,61 @@ RECORD_COLUMNS = ("delivery", "seq", "symbol") + FEED_FIELDS
 
 USABLE_COLUMNS = ("delivery", "run_id", "symbol", "request_range", "requested_at", "status", "body")
 
-RAW_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("delivery", T.LongType()),
-        T.StructField("seq", T.IntegerType()),
-        T.StructField("symbol", T.StringType()),
-    ]
-    + [T.StructField(f, T.StringType()) for f in FEED_FIELDS]
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Text up to the next number outside of strings, then that number. Matches follow each other
+# without gaps, so a quote always opens a string; a malformed number ends them.
+NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])"
 )
 
+# The marks of repeated deliveries: 2**25 bits in rows of 2**15, so 4 MB at any input size.
+MARK_BITS = 1 << 25
+
 
 def read_responses(spark, path: str) -> DataFrame:
     """Read landed responses from Parquet, in landing column order."""
     return spark.read.parquet(path).select(*RESPONSE_COLUMNS)
 
 
-def spread(responses: DataFrame) -> DataFrame:
-    """Responses hash-partitioned by delivery over at least as many tasks as there are cores.
+def spread(responses: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Responses dealt over ``tasks`` partitions; without a number, as they were read.
 
-    Decoding is CPU-bound while the bodies are small on disk, so a landing of a few large files
-    would otherwise be parsed by a few tasks; adaptive execution would also merge the small
-    shuffle into one task, which an explicit partition count prevents. When the input already
-    has enough partitions it is returned as it is, without a shuffle.
+    Decoding is CPU-bound while bodies are small on disk, so a landing of a few files with one
+    row group each is decoded by few tasks. ``tasks`` shuffles the bodies to use more of them.
     """
-    spark = responses.sparkSession
-    if responses.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return responses
-    return responses.repartition(spark.sparkContext.defaultParallelism, "delivery")
+    return responses if tasks is None else responses.repartition(tasks)
 
 
 def distinct_deliveries(responses: DataFrame) -> DataFrame:
-    """One row per delivery. Copies of a delivery are identical, so any copy will do.
+    """One row per delivery. Copies of a delivery are identical, so any copy will do. Rows
+    without a delivery all stay.
 
-    Copies are rare, so the bodies of single-copy responses are not shuffled: the repeated
-    delivery ids are found from the ``delivery`` column alone (a narrow aggregation), the other
-    responses pass through an anti join (broadcast by adaptive execution when the set of
-    repeated ids is small), and only the copies are deduplicated.
+    Only bodies that may have copies are shuffled. Repeated ids are found from the ``delivery``
+    column alone and marked in a bitmap of fixed size, which is broadcast. A delivery whose bit
+    is unset has no copy and passes through; the others, among them a few whose bit was set by
+    another id, are deduplicated by a shuffle.
     """
+    bit = F.pmod(F.xxhash64("delivery"), F.lit(MARK_BITS)) + 1
     repeated_ids = (
-        responses.groupBy("delivery")
+        responses.where(F.col("delivery").isNotNull())
+        .groupBy("delivery")
         .agg(F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
-        .select("delivery")
     )
-    single = responses.join(repeated_ids, on="delivery", how="left_anti")
-    repeated = responses.join(repeated_ids, on="delivery", how="left_semi").dropDuplicates(["delivery"])
-    return spread(single.unionByName(repeated))
+    marks = (
+        repeated_ids.select(F.bitmap_bucket_number(bit).alias("_bucket"), F.bitmap_bit_position(bit).alias("_bit"))
+        .groupBy("_bucket")
+        .agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    )
+    position = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("_bits", (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.col("delivery").isNotNull() & F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))
+    looked_up = responses.withColumn("_bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(marks), "_bucket", "left")
+    single = looked_up.where(~marked).select(*responses.columns)
+    repeated = looked_up.where(marked).select(*responses.columns).dropDuplicates(["delivery"])
+    return single.unionByName(repeated)
 
 
 def _answered() -> Column:
@@ -91,6 +91,21 @@ def _array_text() -> Column:
     return F.ltrim(F.col("body"), F.lit(JSON_WHITESPACE)).startswith("[")
 
 
+def _only_element(body: Column, element: T.DataType) -> Column:
+    """The body parsed as ``element``; null unless it is one JSON value and nothing else."""
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(element), STRICT_JSON)
+    return F.when(F.size(parsed) == 1, parsed[0])
+
+
+def parsed_records() -> Column:
+    return _only_element(F.regexp_replace("body", NEXT_NUMBER, '$1"$2"'), BODY_SCHEMA)
+
+
+def _is_json() -> Column:
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    return F.coalesce(F.size(F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT_JSON)) == 1, F.lit(False))
+
+
 def _objects_only(parsed: Column) -> Column:
     """The parsed array when every element is an object; null otherwise (``[null]`` included)."""
     return F.when(F.forall(parsed, lambda x: x.isNotNull()), parsed)
@@ -101,16 +116,15 @@ def _outcome(parsed: Column) -> Column:
     body = F.col("body")
     array_outcome = (
         F.when(parsed.isNotNull(), F.when(F.size(parsed) > 0, OUTCOME_OK).otherwise("empty_array"))
-        .when(F.json_array_length(body).isNotNull(), "not_array")
+        .when(_is_json(), "not_array")
         .otherwise("not_json")
     )
-    other_json = F.json_object_keys(body).isNotNull() | F.try_parse_json(body).isNotNull()
     return (
         F.when(F.col("error").isNotNull() | F.col("status").isNull(), "transport_error")
         .when(F.col("status") >= 400, "http_status")
         .when(body.isNull(), "not_json")
         .when(_array_text(), array_outcome)
-        .when(other_json, "not_array")
+        .when(_is_json(), "not_array")
         .otherwise("not_json")
     )
 
@@ -125,14 +139,14 @@ def response_outcome() -> Column:
     arrays of objects. Prefer ``with_outcome``, which parses each body once.
     """
     return _outcome(
-        F.when(_answered() & _array_text(), _objects_only(F.from_json("body", BODY_SCHEMA)))
+        F.when(_answered() & _array_text(), _objects_only(parsed_records()))
     )
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
     """Responses with an ``outcome`` column; each body is parsed at most once."""
     parsed = responses.withColumn(
-        "_parsed", F.when(_answered() & _array_text(), F.from_json("body", BODY_SCHEMA))
+        "_parsed", F.when(_answered() & _array_text(), parsed_records())
     )
     return parsed.withColumn("outcome", _outcome(_objects_only(F.col("_parsed")))).drop("_parsed")
 
@@ -148,13 +162,16 @@ def usable_responses(responses: DataFrame) -> DataFrame:
 def decode_records(responses: DataFrame) -> DataFrame:
     """One row per record of every usable response: delivery, 0-based seq, symbol, feed fields.
 
+    A JSON string gives its text, a number its literal text (``23.00`` stays ``23.00``), null or
+    a missing field gives null; fields beyond the known eleven are ignored.
+
     Bodies are parsed once, in a projection of their own. Rows whose body is not an array of
     objects yield nothing because the array is null for them and ``posexplode`` of null or of
     [] emits no row; the remaining cheap tests run before the parse. Copies of a delivery are
     not removed here.
     """
     parsed = responses.where(_answered() & _array_text()).select(
-        "delivery", "symbol", F.from_json("body", BODY_SCHEMA).alias("_recs")
+        "delivery", "symbol", parsed_records().alias("_recs")
     )
     exploded = parsed.select(
         "delivery",
@@ -166,38 +183,6 @@ def decode_records(responses: DataFrame) -> DataFrame:
     )
 
 
-def _field_text(value):
-    if value is None or isinstance(value, str):
-        return value
-    if isinstance(value, bool):
-        return "true" if value else "false"
-    return json.dumps(value, separators=(",", ":"))
-
-
-def _decode_exact(batches):
-    for pdf in batches:
-        out = {c: [] for c in RECORD_COLUMNS}
-        for delivery, symbol, body in zip(pdf["delivery"], pdf["symbol"], pdf["body"]):
-            # Numbers stay as written: the parse hooks hand back the literal text.
-            records = json.loads(body, parse_float=str, parse_int=str, parse_constant=str)
-            for seq, record in enumerate(records):
-                out["delivery"].append(delivery)
-                out["seq"].append(seq)
-                out["symbol"].append(symbol)
-                for field in FEED_FIELDS:
-                    out[field].append(_field_text(record.get(field)))
-        yield pd.DataFrame(out, columns=list(RECORD_COLUMNS))
-
-
-def raw_records(usable: DataFrame) -> DataFrame:
-    """Records of usable responses with every field as the exact text of the body.
-
-    A JSON string gives its text, a number its literal text (``23.00`` stays ``23.00``), null or
-    a missing field gives null; fields beyond the known eleven are ignored.
-    """
-    return usable.select("delivery", "symbol", "body").mapInPandas(_decode_exact, RAW_RECORD_SCHEMA)
-
-
 def record_field_names(usable: DataFrame) -> DataFrame:
     """(delivery, symbol, seq, field) for every field name of every record of usable bodies."""
     elements = F.from_json("body", T.ArrayType(T.StringType()))

@@ -32,18 +32,21 @@ def test_hot_symbol_day_spreads_over_tasks(spark):
     assert max(sizes) <= 2.5 * (n / len(sizes))
 
 
-def test_spread_adds_no_shuffle_to_a_wide_input(spark):
-    from barflow.session import new_scratch_dir
-    from barflow.sources.responses import spread
-    from barflow.sources.tables import Tables
-
-    from conftest import tables_dir
-
-    responses = Tables(spark, tables_dir("sf0.01")).responses
-    narrow_plan = spread(responses.coalesce(1))._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" in narrow_plan
-    path = new_scratch_dir(spark, "test")
-    responses.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(path)
-    wide = spark.read.parquet(path)
-    assert wide.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert "Exchange" not in spread(wide)._jdf.queryExecution().executedPlan().toString()
+def test_response_copies_go_without_shuffling_single_bodies(spark):
+    from barflow.sources.responses import distinct_deliveries
+
+    # Made-up responses: ids 0 to 4 landed twice, two rows have no id.
+    ids = list(range(200)) + list(range(5)) + [None, None]
+    landed = spark.createDataFrame([(i, f"body {i}") for i in ids], "delivery bigint, body string")
+    static = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(static)
+    spark.conf.set(static, "-1")
+    try:
+        result = distinct_deliveries(landed)
+        assert result._jdf.queryExecution().optimizedPlan().toString().lstrip().startswith("Union")
+        assert "SortMergeJoin" not in result._jdf.queryExecution().executedPlan().toString()
+        found = [r.delivery for r in result.collect()]
+    finally:
+        spark.conf.set(static, before)
+    assert sorted(i for i in found if i is not None) == list(range(200))
+    assert found.count(None) == 2
