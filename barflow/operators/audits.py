@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barflow.operators.analytics import session_grid
+from barflow.operators.merge import split_by_dates
 from barflow.schema import BAR_COLUMNS, KEY, PRICES, VALUE_COLUMNS
 
 
@@ -157,12 +158,12 @@ def stale_symbols(watchlist: DataFrame, bars: DataFrame) -> DataFrame:
 
 def bar_corrections_audit(cleaned: DataFrame) -> DataFrame:
     """Keys delivered in two or more versions (distinct combinations of the nine values)."""
-    per_version = cleaned.groupBy(*KEY, *VALUE_COLUMNS, "delivery").agg(F.count(F.lit(1)).alias("n"))
+    # Both sets are bounded by how often one bar was delivered.
     return (
-        per_version.groupBy(*KEY)
+        cleaned.groupBy(*KEY)
         .agg(
-            F.count_distinct(F.struct(*VALUE_COLUMNS)).cast("bigint").alias("versions"),
-            F.count_distinct("delivery").cast("bigint").alias("deliveries"),
+            F.size(F.collect_set(F.struct(*VALUE_COLUMNS))).cast("bigint").alias("versions"),
+            F.size(F.collect_set("delivery")).cast("bigint").alias("deliveries"),
             F.min("delivery").alias("first_delivery"),
             F.max("delivery").alias("last_delivery"),
         )
@@ -174,10 +175,11 @@ def compat_divergence(batch: DataFrame, target: DataFrame) -> DataFrame:
     """Source keys present in the target whose delivered open_price differs from their low.
 
     These are exactly the keys on which the historical update rule (open_price from low) and
-    the corrected rule store different open prices.
+    the corrected rule store different open prices. ``batch`` should be materialized: a join
+    copies the conditions it infers into whatever computes its input.
     """
-    keys = target.select(*KEY).distinct()
-    matched = batch.join(keys, on=list(KEY), how="left_semi")
+    stored, _ = split_by_dates(target.select(*KEY), batch)
+    matched = batch.join(stored, on=list(KEY), how="left_semi")
     return matched.where(~F.col("open_price").eqNullSafe(F.col("low"))).select(
         *KEY, F.col("open_price").alias("open_default"), F.col("low").alias("open_compat")
     )

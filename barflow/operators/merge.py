@@ -12,6 +12,9 @@ The source must hold each key at most once, otherwise the update is ambiguous an
 fails. ``updates`` maps a target column to the source column it takes on a match; the default
 maps every non-key column to itself. ``COMPAT_UPDATES`` reproduces the historical update rule
 that set ``open_price`` from the delivered ``low``.
+
+A source touches few of the dates of a long history. Only target rows of those dates are joined;
+the others pass through without a shuffle.
 """
 
 from __future__ import annotations
@@ -73,6 +76,16 @@ def assert_unique_keys(source: DataFrame, keys: Sequence[str] = KEY) -> None:
         )
 
 
+def split_by_dates(target: DataFrame, source: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Target rows on the dates of ``source``, and all others (those without a date included).
+
+    Collects the source's distinct dates, which the calendar bounds.
+    """
+    dates = [r["date"] for r in source.select("date").distinct().collect() if r["date"] is not None]
+    touched = F.coalesce(F.col("date").isin(dates), F.lit(False))
+    return target.where(F.col("date").isin(dates)), target.where(~touched)
+
+
 def _marked(df: DataFrame, marker: str) -> DataFrame:
     return df.select(*BAR_COLUMNS, F.lit(True).alias(marker))
 
@@ -118,7 +131,9 @@ def upsert(
     """The target after merging the source: updated, inserted and untouched rows."""
     if validate:
         assert_unique_keys(source, keys)
-    return merged_with_markers(target, source, updates, keys).select(*BAR_COLUMNS)
+    touched, rest = split_by_dates(target, source)
+    merged = merged_with_markers(touched, source, updates, keys).select(*BAR_COLUMNS)
+    return merged.unionByName(rest.select(*BAR_COLUMNS))
 
 
 def update_matched(
@@ -131,7 +146,8 @@ def update_matched(
     """Only the target rows that match a source key, after taking the source values."""
     if validate:
         assert_unique_keys(source, keys)
-    joined = target.alias("t").join(source.alias("s"), on=list(keys), how="inner")
+    touched, _ = split_by_dates(target, source)
+    joined = touched.alias("t").join(source.alias("s"), on=list(keys), how="inner")
     values = [c for c in BAR_COLUMNS if c not in keys]
     return joined.select(
         *keys,
@@ -144,7 +160,8 @@ def update_matched(
 
 def insert_unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """Every target row plus the source rows whose key the target lacks; nothing is updated."""
-    new_rows = source.join(target.select(*keys), on=list(keys), how="left_anti")
+    touched, _ = split_by_dates(target, source)
+    new_rows = source.join(touched.select(*keys), on=list(keys), how="left_anti")
     return target.select(*BAR_COLUMNS).unionByName(new_rows.select(*BAR_COLUMNS))
 
 
@@ -155,8 +172,8 @@ def change_summary(target: DataFrame, source: DataFrame, keys: Sequence[str] = K
     source repeats a key: source keys are first reduced to (key, copies).
     """
     source_keys = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
-    target_rows = target.select(*keys, F.lit(True).alias("_in_t"))
-    joined = target_rows.join(source_keys, on=list(keys), how="full_outer")
+    touched, rest = split_by_dates(target.select(*keys, F.lit(True).alias("_in_t")), source)
+    joined = touched.join(source_keys, on=list(keys), how="full_outer").unionByName(rest, allowMissingColumns=True)
     in_t = F.col("_in_t").isNotNull()
     in_s = F.col("_copies").isNotNull()
 
