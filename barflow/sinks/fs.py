@@ -43,3 +43,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the calling run made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)

@@ -7,11 +7,14 @@ Parquet has no row-level ``MERGE``, so the upsert rewrites whole date partitions
 3. read only the source's dates from the target (partition pruning) and merge;
 4. write the merged dates to a pending folder under the scratch root, then mark it ready;
 5. overwrite those dates in the target from the pending folder (dynamic partition overwrite,
-   so every other date's files stay as they are), then mark the pending folder committed.
+   so every other date's files stay as they are), then remove the pending folder.
 
-A failure before step 5 leaves the target unchanged. A failure during step 5 leaves a ready,
-uncommitted pending folder that the next run replays before doing anything else. One writer
-per target is assumed.
+A failure before step 5 leaves the target unchanged. A failure during step 5 leaves a ready
+pending folder that the next run replays before doing anything else and marks as committed. One
+writer per target is assumed.
+
+A caller that applies numbered steps in order names each one with a ``Step``. The last step
+applied is stored before its pending folder is given up, so no step is applied twice.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +42,14 @@ class InvalidBatchError(ValueError):
     """The source batch cannot be merged: a null key part or a key held twice."""
 
 
+@dataclass(frozen=True)
+class Step:
+    """Number ``number`` of the ordered steps that ``sequence`` (any text) applies to a target."""
+
+    sequence: str
+    number: int
+
+
 def pending_root(spark: SparkSession, target_path: str) -> str:
     digest = hashlib.sha1(target_path.encode("utf-8")).hexdigest()[:16]
     return f"{scratch_root(spark)}/barflow/pending/{digest}"
@@ -60,21 +72,51 @@ def validate_batch(source: DataFrame) -> None:
         raise InvalidBatchError(f"batch key ({shown}) is null or held {row['copies']} times")
 
 
-def _replay(spark: SparkSession, folder: str, target_path: str) -> None:
-    """Swap the pending dates into the target.
+def _step_path(spark: SparkSession, target_path: str, sequence: str) -> str:
+    digest = hashlib.sha1(sequence.encode("utf-8")).hexdigest()[:16]
+    return f"{pending_root(spark, target_path)}-steps/{digest}"
+
+
+def is_applied(spark: SparkSession, target_path: str, step: Step) -> bool:
+    """Whether the target already holds the step; completes an interrupted rewrite first."""
+    recover(spark, target_path)
+    path = _step_path(spark, target_path, step.sequence)
+    return fs.exists(spark, path) and int(fs.read_text(spark, path)) >= step.number
+
+
+def _swap_in(spark: SparkSession, folder: str, target_path: str, note: dict) -> None:
+    """Replace the target's partitions that the pending folder holds, as its note says.
 
     The pending folder is already clustered, so a sort within each read split (no shuffle)
     is enough to keep every symbol's rows together and ordered by minute in the target.
     """
     (
-        read_bars(spark, folder)
-        .sortWithinPartitions(*CLUSTER_COLUMNS)
+        spark.read.schema(note["schema"]).parquet(folder)
+        .sortWithinPartitions(*note["order"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date")
+        .partitionBy(note["partition"])
         .parquet(target_path)
     )
-    fs.write_text(spark, f"{folder}/{COMMITTED}", "")
+    if note.get("step"):
+        step = Step(**note["step"])
+        fs.write_text(spark, _step_path(spark, target_path, step.sequence), str(step.number))
+
+
+def _commit(
+    spark: SparkSession, rows: DataFrame, folder: str, target_path: str, partition: str, order: list[str], step: Step | None = None
+) -> None:
+    """Mark this run's pending folder, which holds ``rows``, as ready, swap it in and remove it."""
+    note = {
+        "schema": ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema),
+        "partition": partition,
+        "order": order,
+        "step": asdict(step) if step else None,
+    }
+    fs.write_text(spark, f"{folder}/{READY}", json.dumps(note))
+    _swap_in(spark, folder, target_path, note)
+    fs.delete(spark, f"{folder}/{READY}")
+    fs.delete(spark, folder)
 
 
 def recover(spark: SparkSession, target_path: str) -> list[str]:
@@ -84,7 +126,8 @@ def recover(spark: SparkSession, target_path: str) -> list[str]:
     for name in fs.list_dirs(spark, root):
         folder = f"{root}/{name}"
         if fs.exists(spark, f"{folder}/{READY}") and not fs.exists(spark, f"{folder}/{COMMITTED}"):
-            _replay(spark, folder, target_path)
+            _swap_in(spark, folder, target_path, json.loads(fs.read_text(spark, f"{folder}/{READY}")))
+            fs.write_text(spark, f"{folder}/{COMMITTED}", "")
             replayed.append(name)
     return replayed
 
@@ -96,6 +139,7 @@ def staged_upsert(
     updates: Mapping[str, str] = merge.DEFAULT_UPDATES,
     validate: bool = True,
     table_name: str | None = None,
+    step: Step | None = None,
 ) -> list:
     """Merge ``source`` into the bar table at ``target_path``; returns the dates rewritten.
 
@@ -114,8 +158,7 @@ def staged_upsert(
     merged = merge.upsert(current, source, updates=updates, validate=False)
     folder = f"{pending_root(spark, target_path)}/{run_id()}"
     clustered_write(merged, folder, mode="errorifexists")
-    fs.write_text(spark, f"{folder}/{READY}", json.dumps([d.isoformat() for d in dates]))
-    _replay(spark, folder, target_path)
+    _commit(spark, merged, folder, target_path, "date", list(CLUSTER_COLUMNS), step)
     if table_name is not None:
         spark.catalog.recoverPartitions(table_name)
         spark.catalog.refreshTable(table_name)
@@ -132,8 +175,9 @@ def replace_keys(
     """Make the table at ``path`` hold ``updates`` for their keys, keeping all other rows.
 
     Only the partitions that ``updates`` touches are read and rewritten. ``updates`` must hold
-    each key once and should be materialized.
+    each key once and should be materialized. An interrupted earlier call is completed first.
     """
+    recover(spark, path)
     columns = updates.columns
     parts = [r[partition_column] for r in updates.select(partition_column).distinct().collect()]
     if not parts:
@@ -146,13 +190,4 @@ def replace_keys(
         rows = updates
     folder = f"{pending_root(spark, path)}/{run_id()}"
     rows.write.partitionBy(partition_column).parquet(folder)
-    fs.write_text(spark, f"{folder}/{READY}", "")
-    (
-        spark.read.parquet(folder)
-        .select(*columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(path)
-    )
-    fs.write_text(spark, f"{folder}/{COMMITTED}", "")
+    _commit(spark, rows, folder, path, partition_column, keys)

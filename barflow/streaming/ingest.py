@@ -24,7 +24,7 @@ from barflow.operators import clean, dedupe, merge
 from barflow.schema import BAR_COLUMNS, KEY
 from barflow.session import new_scratch_dir
 from barflow.sinks import fs
-from barflow.sinks.upsert import replace_keys, staged_upsert
+from barflow.sinks.upsert import Step, is_applied, recover, replace_keys, staged_upsert
 from barflow.sources.responses import decode_records
 from barflow.streaming.source import response_stream
 
@@ -32,7 +32,10 @@ VERSION_COLUMNS = (*KEY, "delivery", "seq")
 
 
 def newer_than_stored(spark: SparkSession, batch: DataFrame, versions_path: str) -> DataFrame:
-    """Rows of ``batch`` whose (delivery, seq) is newer than the stored version of their key."""
+    """Rows of ``batch`` whose (delivery, seq) is newer than the stored version of their key.
+
+    A write of the version table that was interrupted is completed before it is read."""
+    recover(spark, versions_path)
     if not fs.exists(spark, versions_path):
         return batch
     dates = [r["date"] for r in batch.select("date").distinct().collect()]
@@ -52,23 +55,26 @@ def apply_batch(
     target_path: str,
     versions_path: str | None,
     updates: Mapping[str, str] = merge.DEFAULT_UPDATES,
+    step: Step | None = None,
 ) -> list:
     """Apply one batch of landed responses to the target; returns the dates rewritten.
 
     With a ``versions_path`` only records newer than the stored version of their key are
     applied. Without one, every record of the batch is applied, which is what an in-order
-    replay under the historical rule needs.
+    replay under the historical rule needs; a ``step`` that the target already holds is skipped.
     """
+    if step is not None and is_applied(spark, target_path, step):
+        return []
     cleaned = clean.clean_records(decode_records(responses), keep_position=True)
     latest = dedupe.latest_per_key(cleaned)
     staged_path = new_scratch_dir(spark, "microbatch")
     latest.select(*BAR_COLUMNS, "delivery", "seq").write.parquet(staged_path)
     fresh = spark.read.parquet(staged_path)
-    if versions_path is not None:
+    if versions_path is not None and (recover(spark, versions_path) or fs.exists(spark, versions_path)):
         fresh_path = new_scratch_dir(spark, "microbatch")
         newer_than_stored(spark, fresh, versions_path).write.parquet(fresh_path)
         fresh = spark.read.parquet(fresh_path)
-    dates = staged_upsert(spark, fresh.select(*BAR_COLUMNS), target_path, updates=updates, validate=False)
+    dates = staged_upsert(spark, fresh.select(*BAR_COLUMNS), target_path, updates=updates, validate=False, step=step)
     if versions_path is not None:
         replace_keys(spark, fresh.select(*VERSION_COLUMNS), versions_path, list(KEY))
     return dates
@@ -113,11 +119,12 @@ def replay_runs(
     Each landed file holds one replay batch (all responses of one fetch run, or one response
     without a run). The checkpoint records the files already applied, so after a stop the next
     call resumes at the first batch not yet applied. Under the historical update rule the
-    result depends on that order, so no version filter is used.
+    result depends on that order, so no version filter is used. A batch that was written but not
+    yet recorded in the checkpoint when the job stopped is not applied again.
     """
 
-    def each(batch: DataFrame, _batch_id: int) -> None:
-        apply_batch(spark, batch, target_path, None, updates=updates)
+    def each(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(spark, batch, target_path, None, updates=updates, step=Step(checkpoint, batch_id))
 
     query = (
         response_stream(spark, landing_path, max_files_per_trigger=1)

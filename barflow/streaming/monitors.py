@@ -23,7 +23,7 @@ from barflow.operators import clean
 from barflow.operators.monitoring import utc_hour
 from barflow.schema import BAR_COLUMNS
 from barflow.session import new_scratch_dir
-from barflow.sinks.upsert import replace_keys
+from barflow.sinks.upsert import recover, replace_keys
 from barflow.sources.responses import decode_records, with_outcome
 
 
@@ -99,6 +99,7 @@ def run_update(stream: DataFrame, path: str, checkpoint: str, keys: list[str]) -
     are replaced and every untouched date partition stays as it is.
     """
     spark = stream.sparkSession
+    recover(spark, path)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         staged = _materialize(spark, batch)

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -10,35 +11,84 @@ from pyspark.sql import functions as F
 from barflow.operators import merge
 from barflow.schema import BAR_SCHEMA
 from barflow.session import new_scratch_dir
-from barflow.sinks import fs
 from barflow.sinks import tables as sink
-from barflow.sinks.upsert import READY, pending_root, recover, staged_upsert
+from barflow.sinks import upsert as upsert_module
+from barflow.sinks.upsert import Step, recover, replace_keys, staged_upsert
 from barflow.sources.tables import Tables, read_bars
 from barflow.streaming import monitors
+from barflow.streaming.ingest import apply_batch, newer_than_stored
 from barflow.streaming.source import response_stream
 from barflow.testing import assert_same_rows, spark_rows
 
 from conftest import duck, tables_dir
 
 
-def test_interrupted_rewrite_is_completed_on_restart(spark):
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def _stop_once(monkeypatch, name):
+    """Make the named step of a rewrite stop the job the first time it is reached."""
+    real = getattr(upsert_module, name)
+    calls = []
+
+    def stopping(*args, **kwargs):
+        calls.append(args)
+        if len(calls) == 1:
+            raise Stopped(name)
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(upsert_module, name, stopping)
+
+
+def test_interrupted_rewrite_is_completed_on_restart(spark, monkeypatch):
     t = Tables(spark, tables_dir("sf0.01"))
     target = f"{new_scratch_dir(spark, 'test')}/target"
     sink.clustered_write(t.bar_history, target, mode="errorifexists")
     before = spark_rows(read_bars(spark, target))
     expected = spark_rows(merge.upsert(t.bar_history, t.bar_staging))
-    # Simulate a run that wrote and marked its pending folder, then died before the overwrite.
-    dates = [r.date for r in t.bar_staging.select("date").distinct().collect()]
-    current = read_bars(spark, target).where(F.col("date").isin(dates))
-    folder = f"{pending_root(spark, target)}/00000000T000000-interrupted"
-    sink.clustered_write(merge.upsert(current, t.bar_staging), folder, mode="errorifexists")
-    fs.write_text(spark, f"{folder}/{READY}", "")
+    _stop_once(monkeypatch, "_swap_in")
+    with pytest.raises(Stopped):
+        staged_upsert(spark, t.bar_staging, target)
     assert_same_rows(spark_rows(read_bars(spark, target)), before)
-    assert recover(spark, target) == ["00000000T000000-interrupted"]
+    assert len(recover(spark, target)) == 1
     assert_same_rows(spark_rows(read_bars(spark, target)), expected)
     assert recover(spark, target) == []
 
 
+def test_interrupted_key_replacement_is_completed_for_any_schema(spark, monkeypatch):
+    # Made-up version rows on two days.
+    path = f"{new_scratch_dir(spark, 'test')}/versions"
+    schema = "Ticker string, date date, minute string, delivery bigint, seq int"
+    first = spark.createDataFrame([("A", DAY, "09:30:00", 1, 0), ("B", DAY, "09:30:00", 1, 1)], schema)
+    replace_keys(spark, first, path, ["Ticker", "date", "minute"])
+    _stop_once(monkeypatch, "_swap_in")
+    with pytest.raises(Stopped):
+        replace_keys(spark, spark.createDataFrame([("A", DAY, "09:30:00", 7, 0)], schema), path, ["Ticker", "date", "minute"])
+    late = spark.createDataFrame([("A", DAY, "09:30:00", 5, 0), ("B", DAY, "09:30:00", 5, 0)], schema)
+    assert [r.Ticker for r in newer_than_stored(spark, late, path).collect()] == ["B"]
+
+
+def test_a_step_written_before_the_stop_is_not_applied_again(spark):
+    # Made-up bars. The historical rule gives another open price when a step is applied twice.
+    target = f"{new_scratch_dir(spark, 'test')}/target"
+    body = '[{"date":"2024-04-02","minute":"09:30","label":"x","high":4,"low":1,"open":3,"close":2,"average":2,"volume":5,"notional":9,"numberOfTrades":1}]'
+    landed = spark.createDataFrame(
+        [(1, "AAA", 200, None, body)], "delivery bigint, symbol string, status int, error string, body string"
+    )
+    for _ in range(2):
+        apply_batch(spark, landed, target, None, updates=merge.COMPAT_UPDATES, step=Step("run", 0))
+    assert [r.open_price for r in read_bars(spark, target).collect()] == [Decimal("3.000")]
+    apply_batch(spark, landed, target, None, updates=merge.COMPAT_UPDATES, step=Step("run", 1))
+    assert [r.open_price for r in read_bars(spark, target).collect()] == [Decimal("1.000")]
+
+
+def test_merge_shuffles_no_row_of_other_dates(spark):
+    t = Tables(spark, tables_dir("sf0.01"))
+    plan = merge.upsert(t.bar_history, t.bar_staging)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("Union")
+
+
 def test_response_health_restart_does_not_double_count(spark):
     t = Tables(spark, tables_dir("odd"))
     work = new_scratch_dir(spark, "test")
