@@ -483,7 +483,8 @@ def ingest_one_run(spark: SparkSession, tables_dir: str, logical_date: _dt.date
     """Load the responses of the successful fetch run of ``logical_date`` as one batch."""
     run = _scheduled_run_id(spark, tables_dir, logical_date)
     responses = Tables(spark, tables_dir).responses.where(_F.col("run_id") == _F.lit(run))
-    return _ingest(spark, tables_dir, responses=responses)
+    # One run is a small slice of the landing, so all cores can share it.
+    return _ingest(spark, tables_dir, responses=resp.spread(responses, spark.sparkContext.defaultParallelism))
 
 
 def backfill_dates(
