@@ -86,7 +86,7 @@ def _fetcher(base_url, token, request_range, interval, timeout, transport):
                     time.sleep(wait)
                 next_at = max(next_at, time.monotonic()) + interval
                 started = time.monotonic()
-                requested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                requested_at = dt.datetime.now(dt.timezone.utc)
                 status = body = error = latency = None
                 try:
                     status, body = transport(request_url(base_url, symbol, request_range, token), headers, timeout)

@@ -102,3 +102,17 @@ def test_fetch_spreads_symbols_and_keeps_the_rate(spark):
     window = dt.timedelta(seconds=1)
     assert max(sum(1 for u in times if t <= u < t + window) for t in times) <= 8 + 2
     assert elapsed >= (13 / 8) - 2 * (2 / 8) - 0.5
+
+
+def test_fetch_times_do_not_depend_on_the_session_time_zone(spark):
+    # A made-up symbol and body served by an in-process transport.
+    symbols = spark.createDataFrame([("S00",)], "symbol string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        before = time.time()
+        landed = rest.fetch_responses(symbols, "http://api.invalid", tasks=1, transport=lambda *_: (200, "[]"))
+        requested = landed.selectExpr("unix_micros(requested_at) / 1e6 AS at").first().at
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before <= float(requested) <= time.time()
