@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from math import exp, lgamma
 from zlib import crc32
 
 import numpy as np
@@ -32,12 +33,12 @@ LABELLED_ROWS, TRAINING_ROWS = 20_000, 50_000
 #: Lengths of word beginnings; 0 stands for whole words. Voters per kind.
 KINDS, VOTERS = (0, 4, 5), 4
 
-#: Entries of the lexicon, at most.
-ENTRIES = 2048
+#: An entry is in at least so many toxic labelled documents and is so many times likelier in
+#: toxic than in other ones.
+LEAST_DOCS, LEAST_LIFT = 3, 10.0
 
-#: An entry is in this share of the toxic labelled documents and in at least so many of them,
-#: and is so many times likelier in toxic than in other ones.
-LEAST_SHARE, LEAST_DOCS, LEAST_LIFT = 0.02, 3, 10.0
+#: Share of the entries that may mark toxic documents by chance alone.
+CHANCE_SHARE = 0.05
 
 #: From this score on a document counts as toxic.
 TOXIC_FROM = 0.3
@@ -82,17 +83,30 @@ def _term_counts(texts: DataFrame, only: set[str] | None = None) -> DataFrame:
     return texts.select("text").mapInArrow(count, "term string, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
 
 
+def chance(toxic: int, docs: int, n_toxic: int, n_docs: int) -> float:
+    """Probability that ``toxic`` or more of a term's ``docs`` documents are toxic by chance, when
+    ``n_toxic`` of all ``n_docs`` are."""
+    ways = lambda n, k: lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1)
+    return sum(exp(ways(n_toxic, k) + ways(n_docs - n_toxic, docs - k) - ways(n_docs, docs)) for k in range(toxic, min(docs, n_toxic) + 1))
+
+
 def mine_lexicon(docs: DataFrame, labels: DataFrame) -> tuple[list[str], float]:
-    """Entries that mark toxic documents, the clearest first, and the share of toxic labels."""
+    """Entries that mark toxic documents, the clearest first, and the share of toxic labels.
+
+    Whether a term is an entry depends on its own documents, not on their share of all toxic ones,
+    so that the words of a language with few documents count as well. The Benjamini-Hochberg
+    procedure bounds how many entries are there by chance.
+    """
     texts = _labelled_texts(docs, labels)
     sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
-    least = max(LEAST_DOCS, LEAST_SHARE * n_toxic)
-    toxic = {r["term"]: r["docs"] for r in _term_counts(texts.where("toxic = 1")).where(F.col("docs") >= least).collect()}
+    toxic = {r["term"]: r["docs"] for r in _term_counts(texts.where("toxic = 1")).where(F.col("docs") >= LEAST_DOCS).collect()}
     clean = {r["term"]: r["docs"] for r in _term_counts(texts.where("toxic = 0"), set(toxic)).collect()}
     lift = {t: (n / n_toxic) / ((clean.get(t, 0) + 0.5) / (n_clean + 1)) for t, n in toxic.items()}
-    entries = sorted((t for t in toxic if lift[t] >= LEAST_LIFT), key=lambda t: (-toxic[t] * np.log(lift[t]), t))
-    return entries[:ENTRIES], n_toxic / max(1, n_toxic + n_clean)
+    chances = {t: chance(toxic[t], toxic[t] + clean.get(t, 0), n_toxic, n_toxic + n_clean) for t in toxic if lift[t] >= LEAST_LIFT}
+    limit = max((p for i, p in enumerate(sorted(chances.values()), 1) if p <= CHANCE_SHARE * i / len(toxic)), default=-1.0)
+    entries = sorted((t for t, p in chances.items() if p <= limit), key=lambda t: (-toxic[t] * np.log(lift[t]), t))
+    return entries, n_toxic / max(1, n_toxic + n_clean)
 
 
 def voter_of(entries: list[str]) -> np.ndarray:

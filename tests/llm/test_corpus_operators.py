@@ -1,6 +1,7 @@
 """Corpus operators against brute-force versions. All texts are made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -140,6 +141,14 @@ def test_toxicity_learns_marker_words(spark):
     assert not any(r["toxic"] for r in toxicity.toxicity_scores(docs, labels.limit(0)).collect())
 
 
+def test_toxicity_learns_marker_words_of_a_small_language(spark):
+    pairs = [f" {a} {b}" for a, b in itertools.combinations(["vilewort", "nastoid", "loathling", "scurvish"], 2)]
+    marks = [pairs[i % 6] for i in range(500)] + [" mordazmente"] * 9 + [""] * 2500
+    docs = spark.createDataFrame([(i, sentence(12) + mark, i % 509 < 507) for i, mark in enumerate(marks)], "doc_id long, text string, learn boolean")
+    labels = docs.where("learn").selectExpr("doc_id", "int(doc_id < 509) AS toxic")
+    assert {r["doc_id"] for r in toxicity.toxicity_scores(docs, labels).where("toxic").collect()} == set(range(509))
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     rng = np.random.default_rng(2)
     start, move, emit = rng.dirichlet([1] * 2), rng.dirichlet([1] * 2, 2), rng.dirichlet([1] * 3, 2).T
