@@ -132,6 +132,24 @@ def test_page_text_leaves_out_the_site(spark):
     assert found[3] == "Own text 3 & more second" and found[8] == "" and found[9] == "T one two three"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='has-sidebar'><article>Own text</article>",
+        "<html class=search><body class='search-results'><main id=search>Own text</main>",
+        "<article class='post with-comments'>Own text<article class=comment>no</article></article>",
+        "<article class='post comments'>Own text</article>",
+        "<form><nav>no</nav><article>Own text</article></form>",
+        "<main>Own<div class=widget><article>text that is longer</article></div></main>",
+        "<article>Own text</article><div class='related'><article>no, this is a longer teaser</article></div>",
+        "<main>Own text<div class='nav-menu'>no</div><p class=navy></p></main>",
+    ],
+)
+def test_names_around_an_article_do_not_hide_it(page):
+    text = " ".join(b["text"] for b in html_text.branches(page) if b["main"])
+    assert text in ("Own text", "Own text that is longer")
+
+
 def test_toxicity_learns_marker_words(spark):
     texts = [(i, sentence(30) + (" vilewort" if i % 4 == 0 else ""), i % 3 > 0) for i in range(240)] + [(999, None, True)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, learn boolean")
