@@ -132,6 +132,14 @@ def test_page_text_leaves_out_the_site(spark):
     assert found[3] == "Own text 3 & more second" and found[8] == "" and found[9] == "T one two three"
 
 
+def test_copies_of_a_page_are_not_its_template(spark):
+    page = "<div id=top>Welcome all</div><p>Own text {}</p>"
+    pages = [(i, "http://a.example", page.format(max(i, 20))) for i in range(30)]  # 21 copies and 9 others
+    pages += [(i, "http://b.example", "<p>Own text 20</p>") for i in (30, 31)]
+    found = {r["page_id"]: r["text"] for r in html_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Own text {max(i, 20) if i < 30 else 20}" for i in range(32)}
+
+
 @pytest.mark.parametrize(
     "page",
     [
