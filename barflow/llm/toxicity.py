@@ -155,7 +155,7 @@ def fit_linear(rows: list[np.ndarray], goals: np.ndarray, size: int) -> tuple[np
 
 
 def _entries_held(docs: DataFrame, entries: list[str]) -> DataFrame:
-    """(doc_id, learn, held): numbers of the lexicon entries in each whole text."""
+    """(doc_id, learn, text_hash, held): numbers of the lexicon entries in each whole text."""
     numbers = {entry: i for i, entry in enumerate(entries)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,23 +175,24 @@ def _entries_held(docs: DataFrame, entries: list[str]) -> DataFrame:
                     known.clear()
             yield batch.drop_columns(["text"]).append_column("held", pa.array(held, pa.list_(pa.int32())))
 
-    return docs.select("doc_id", "learn", "text").mapInArrow(run, "doc_id long, learn boolean, held array<int>")
+    return docs.select("doc_id", "learn", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, "doc_id long, learn boolean, text_hash long, held array<int>")
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, score, toxic) for every row of ``docs`` (doc_id, text, and learn, if given).
+    """(doc_id, text_hash, score, toxic) for every row of ``docs`` (doc_id, text, and learn, if given).
 
     ``labels`` (doc_id, toxic) are the labels to learn from; only documents whose ``learn`` is
     true, all by default, train the models. ``score`` lies between 0 and 1 and depends on the
     text alone; ``toxic`` is true from ``TOXIC_FROM`` on. Null and empty texts hold no entry and
-    get the lowest evidence. Without toxic labels every score is 0. Repeated rows stay repeated
+    get the lowest evidence. ``text_hash``, the text's xxhash64, tells rows apart whose ids are
+    null or repeated. Without toxic labels every score is 0. Repeated rows stay repeated
     and extra columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.col("learn") if "learn" in docs.columns else F.lit(True).alias("learn"))
     entries, prior = mine_lexicon(docs.where("learn"), labels)
     held = materialize(_entries_held(docs, entries), "lexicon-entries")
     if not entries:
-        return held.select("doc_id", F.lit(0.0).alias("score"), F.lit(False).alias("toxic"))
+        return held.select("doc_id", "text_hash", F.lit(0.0).alias("score"), F.lit(False).alias("toxic"))
     voters = voter_of(entries)
     bits = (1 << voters).tolist()
 
@@ -200,10 +201,10 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
             cast = [sum({bits[i] for i in row}) for row in batch.column("held").to_pylist()]
             yield batch.append_column("votes", pa.array(cast, pa.int32()))
 
-    voted = held.where("learn").mapInArrow(vote, "doc_id long, learn boolean, held array<int>, votes int")
+    voted = held.where("learn").mapInArrow(vote, "doc_id long, learn boolean, text_hash long, held array<int>, votes int")
     combinations = voted.groupBy("votes").count().collect()  # at most two to the number of voters
     if not combinations:
-        return held.select("doc_id", F.lit(0.0).alias("score"), F.lit(False).alias("toxic"))
+        return held.select("doc_id", "text_hash", F.lit(0.0).alias("score"), F.lit(False).alias("toxic"))
     cast = np.array([r["votes"] for r in combinations])
     table = (cast[:, None] >> np.arange(len(KINDS) * VOTERS) & 1).astype(float)
     posterior = dict(zip(cast.tolist(), fit_label_model(table, np.array([r["count"] for r in combinations], float), prior)))
@@ -214,6 +215,6 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in batches:
             total = np.array([bias + weights[row].sum() for row in batch.column("held").to_pylist()])
             scores = 1 / (1 + np.exp(-np.clip(total, -700, 700)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array(scores >= TOXIC_FROM)], ["doc_id", "score", "toxic"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(scores), pa.array(scores >= TOXIC_FROM)], ["doc_id", "text_hash", "score", "toxic"])
 
-    return held.mapInArrow(score, "doc_id long, score double, toxic boolean")
+    return held.mapInArrow(score, "doc_id long, text_hash long, score double, toxic boolean")

@@ -27,18 +27,22 @@ def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity scores accept. Rows without an id, which could not be told
-    apart, stay."""
+    """Documents that the toxicity scores accept, each row judged by its own text."""
     scores = toxicity_scores(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return docs.join(scores.where("toxic").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    toxic = scores.where("toxic").select(F.col("doc_id").alias("toxic_id"), "text_hash")
+    return docs.join(toxic, F.col("doc_id").eqNullSafe(F.col("toxic_id")) & (F.xxhash64("text") == F.col("text_hash")), "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; a repeated row stays
-    once. Rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    first = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return first.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    """The document with the smallest id of each group of near duplicates. Rows are told apart by
+    id and text, so ids may be null or repeated; a repeated row stays once."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicate_groups(keyed.select(F.col("_row").alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    ids = keyed.select("_row", "doc_id").distinct().join(groups, "_row")
+    first = ids.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_row")).alias("first"))
+    kept = keyed.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["doc_id", "_row"])
+    return kept.select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from barflow.llm import chat, decontamination, html_text, language_model, licenses, mixing, near_duplicates, neighbours, repeats, toxicity
 
 DOC = "doc_id long, text string, source string, kept int"
@@ -175,6 +176,18 @@ def test_toxicity_learns_marker_words_of_a_small_language(spark):
     assert {r["doc_id"] for r in toxicity.toxicity_scores(docs, labels).where("toxic").collect()} == set(range(509))
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_like_others(spark, tmp_path):
+    clean = [sentence(30) for _ in range(240)]
+    toxic = [f"{sentence(30)} vilewort" for _ in range(62)]
+    spark.createDataFrame([(i, int(i >= 240)) for i in range(300)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    odd = [(None, toxic[60]), (7, toxic[61]), (None, clean[0]), (None, "one lone text"), (None, "one lone text"), (8, "another text, same id"), (8, clean[8])]
+    docs = spark.createDataFrame([*enumerate(clean + toxic[:60]), *odd], "doc_id long, text string")
+    accepted = corpus_pipeline.reject_toxic(spark, docs, str(tmp_path))
+    assert sorted(r["text"] for r in accepted.collect()) == sorted(clean + [t for _, t in odd[2:]])
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_each(spark, accepted, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted([*enumerate(clean), (None, "one lone text"), (8, "another text, same id")], key=str)
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     rng = np.random.default_rng(2)
     start, move, emit = rng.dirichlet([1] * 2), rng.dirichlet([1] * 2, 2), rng.dirichlet([1] * 3, 2).T
