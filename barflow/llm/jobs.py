@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barflow.llm import decontamination, html_text, language_model, licenses, mixing, near_duplicates, neighbours, repeats, toxicity
+from barflow.llm import (
+    decontamination,
+    html_text,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    phrases,
+    repeats,
+    search,
+    shingles,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +86,19 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix with weights 5, 2, 1 over the sources takes from each document."""
     planned = mixing.plan_mixture(_table(spark, tables_dir, "documents"), weights=(5, 2, 1), max_repeats=3)
     return planned.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their runs of four words."""
+    return shingles.overlap_groups(_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of each language, as vocabulary or for
+    spotting boilerplate."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"), max_words=3, least=10, covered_percent=50, k=2000)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to read next to it."""
+    return search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), k=10)
