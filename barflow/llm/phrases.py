@@ -24,8 +24,8 @@ from pyspark.sql.window import Window
 from barflow.llm.buffers import LOWER, SpanHasher, chunks, word_spans
 from barflow.llm.stage import materialize
 
-#: Texts are cut into pointers in groups of about this many bytes.
-CHUNK_BYTES = 8 << 20
+#: Words that a task turns into pointers at once.
+GROUP_WORDS = 1_000_000
 
 #: Pointers that a bucket holds on average; the number of buckets grows with the corpus.
 BUCKET_POINTERS = 500_000
@@ -43,11 +43,11 @@ def _words(batch: pa.RecordBatch, hasher: SpanHasher) -> Iterator[tuple]:
     """For each group of texts: their first row, bytes, and each word's name, start, end, row and
     whether the next word follows it in the same piece. Names differ between languages."""
     languages = batch.column("lang_hash").to_numpy().view(np.uint64)
-    for first, end, data, bounds in chunks(batch.column("text"), CHUNK_BYTES):
+    for first, end, data, bounds in chunks(batch.column("text")):
         data = LOWER[data]
         starts, ends, row = word_spans(~BETWEEN[data], bounds)
         names = hasher.load(data).spans(starts, ends) ^ languages[first:end][row]
-        piece = np.cumsum(PIECE_END[data])[starts] if len(starts) else starts
+        piece = np.cumsum(PIECE_END[data], dtype=np.int32)[starts] if len(starts) else starts
         follows = np.append((piece[1:] == piece[:-1]) & (row[1:] == row[:-1]), False)[: len(starts)]
         yield first, data, names, starts, ends, row, follows
 
@@ -58,21 +58,43 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
+            found, words = [], []
             for first, data, names, starts, ends, row, _ in _words(batch, hasher):
                 name, at, count = np.unique(names, return_index=True, return_counts=True)
                 raw = data.tobytes()
-                words = [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+                words += [raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+                found.append((name, row[at] + first, count))
+            if words:
+                names, rows, counts = map(np.concatenate, zip(*found))
+                name, at, same = np.unique(names, return_index=True, return_inverse=True)
                 columns = [
                     pa.array(name.view(np.int64)),
-                    batch.column("lang").take(pa.array(row[at] + first)),
-                    pa.array(words, pa.binary()).cast(pa.string()),
-                    pa.array(count),
+                    batch.column("lang").take(pa.array(rows[at])),
+                    pa.array([words[i] for i in at.tolist()], pa.binary()).cast(pa.string()),
+                    pa.array(np.bincount(same, counts).astype(np.int64)),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["name", "lang", "word", "count"])
 
     return docs.mapInArrow(run, "name long, lang string, word string, count long")
 
 
+def _pointers(names: np.ndarray, follows: np.ndarray, max_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct suffix pointers of consecutive words as columns, by their leading words, and
+    how often each occurs."""
+    at = np.flatnonzero(follows)
+    columns, open_ = [names[at] * PAIR + names[at + 1], names[at]], follows[at]
+    for i in range(2, max_words):
+        open_ = open_ & follows[np.minimum(at + i - 1, len(follows) - 1)]
+        columns.append(np.where(open_, names[np.minimum(at + i, len(names) - 1)], np.uint64(0)))
+    later = np.zeros(len(at), np.uint64)
+    for column in columns[2:]:
+        later = (later ^ column) * SpanHasher.MIX
+    low = np.uint64(24)  # leading words decide the order, later ones bring equal pointers together
+    columns = np.stack(columns)[:, np.argsort((columns[0] >> low << low) | (later >> np.uint64(40)))]
+    new = np.flatnonzero(np.concatenate(([True], (columns[:, 1:] != columns[:, :-1]).any(axis=0))))
+    return columns[:, new], np.diff(np.append(new, len(at))).astype(np.int32)
+
+
 def _routed_pointers(docs: DataFrame, buckets: int, max_words: int) -> DataFrame:
     """(bucket, pointers, counts): the suffix pointers of each group of texts, by bucket.
 
@@ -81,33 +103,27 @@ def _routed_pointers(docs: DataFrame, buckets: int, max_words: int) -> DataFrame
     with their number in ``counts``.
     """
 
+    def dealt(words: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        names, follows = map(np.concatenate, zip(*words))
+        if not follows.any():
+            return
+        columns, counts = _pointers(names, follows, max_words)
+        bucket = ((columns[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        first = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+        spans = list(zip(first.tolist(), [*first[1:].tolist(), len(bucket)]))
+        packed = [[x[..., a:b].tobytes() for a, b in spans] for x in (columns, counts)]
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[first]), *(pa.array(x, pa.binary()) for x in packed)], ["bucket", "pointers", "counts"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = SpanHasher()
+        hasher, words = SpanHasher(), []
         for batch in batches:
             for _, _, names, _, _, _, follows in _words(batch, hasher):
-                at = np.flatnonzero(follows)
-                columns, open_ = [names[at] * PAIR + names[at + 1], names[at]], follows[at]
-                for i in range(2, max_words):
-                    open_ = open_ & follows[np.minimum(at + i - 1, len(follows) - 1)]
-                    columns.append(np.where(open_, names[np.minimum(at + i, len(names) - 1)], np.uint64(0)))
-                # Leading words decide the order, later ones bring equal pointers together.
-                low, later = np.uint64(24), np.zeros(len(at), np.uint64)
-                for column in columns[2:]:
-                    later = (later ^ column) * SpanHasher.MIX
-                order = np.argsort((columns[0] >> low << low) | (later >> np.uint64(40)))
-                columns = np.stack(columns)[:, order]
-                new = np.flatnonzero(np.concatenate(([True], (columns[:, 1:] != columns[:, :-1]).any(axis=0)))) if len(at) else at
-                counts = np.diff(np.append(new, len(at)))
-                columns = columns[:, new]
-                bucket = ((columns[0] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-                cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-                filled = np.flatnonzero(np.diff(cuts))
-                spans = list(zip(cuts[filled].tolist(), cuts[filled + 1].tolist()))
-                pointers = pa.array([columns[:, a:b].tobytes() for a, b in spans], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(filled), pointers, pa.array([counts[a:b].astype(np.int32).tobytes() for a, b in spans], pa.binary())],
-                    ["bucket", "pointers", "counts"],
-                )
+                words.append((names, follows))
+                if sum(len(f) for _, f in words) > GROUP_WORDS:
+                    yield from dealt(words)
+                    words = []
+        if words:
+            yield from dealt(words)
 
     return docs.select("text", "lang_hash").mapInArrow(run, "bucket long, pointers binary, counts binary")
 
@@ -116,9 +132,12 @@ def frequent_prefixes(keys: np.ndarray, counts: np.ndarray, least: int) -> Itera
     """All prefixes of the columns of ``keys`` that occur at least ``least`` times.
 
     Gives their length, one column that starts with them, and their count. A 0 ends a column.
-    All parts of a round are split at once, each by its own pivot.
+    Columns are first parted by a hash of their leading key, which shows most of them to be too
+    rare. The others are sorted: all parts of a round are split at once, each by its own pivot.
     """
-    pointers = np.arange(keys.shape[1])
+    bits = np.uint64(64 - max(1, 4 * keys.shape[1]).bit_length())
+    leading = (keys[0] * SpanHasher.MIX >> bits).astype(np.int64)
+    pointers = np.flatnonzero(np.bincount(leading, counts)[leading] >= least) if len(leading) else leading
     part, first, depth = np.zeros(len(pointers), np.int64), np.zeros(min(1, len(pointers)), np.int64), np.zeros(1, np.int64)
     while len(pointers):
         middle = (first + np.append(first[1:], len(pointers))) // 2
