@@ -4,8 +4,9 @@ A document is the set of its distinct word n-grams. All n-grams have one global
 their hashes. The order is cut into fragments, so each set falls into segments, one for each
 fragment. Two sets that are similar enough differ in few n-grams; with two more fragments than
 that, at least two of their segments are equal. Equal segments bring sets together, whatever
-passages the documents share otherwise. Within such a group, overlaps are counted fragment by
-fragment and summed for each pair, which ends as soon as no pair can reach the limit any more.
+passages the documents share otherwise. Among all sets that equal segments connect, overlaps are
+counted fragment by fragment and summed for each pair, which ends as soon as no pair can reach the
+limit any more.
 
 How many n-grams may differ depends on the size of the sets. Sizes are therefore cut into classes
 so wide that similar sets lie in the same or in neighbouring ones; each two neighbours have
@@ -213,16 +214,15 @@ def _links(groups: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_sets(docs: DataFrame, words: int) -> DataFrame:
-    """(node, set) of the given documents."""
+    """``docs`` with their ``set`` in place of their text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
-            sets = list(gram_sets(batch.column("text"), words, hasher))
-            columns = [pa.array([_set_name(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "set"])
+            sets = [grams.tobytes() for grams in gram_sets(batch.column("text"), words, hasher)]
+            yield batch.drop_columns(["text"]).append_column("set", pa.array(sets, pa.binary()))
 
-    return docs.select("text").mapInArrow(run, "node long, set binary")
+    return docs.mapInArrow(run, docs.drop("text").schema.add("set", "binary"))
 
 
 def overlap_groups(docs: DataFrame, words: int = 5, percent: int = 80, tile_grams: int = TILE_GRAMS) -> DataFrame:
@@ -243,24 +243,18 @@ def overlap_groups(docs: DataFrame, words: int = 5, percent: int = 80, tile_gram
     together = Window.partitionBy("segment").orderBy("node")
     posted = _posted_segments(docs, words, percent).repartition(parts, "segment")
     met = posted.withColumn("leader", F.min("node").over(together)).where("node <> leader").select("leader", "node").distinct()
-    met = materialize(met, "gram-groups")
-    members = met.unionByName(met.select("leader", F.col("leader").alias("node")).distinct())
+    met = connected_components(met.select(F.col("leader").alias("a"), F.col("node").alias("b")))
 
     one = named.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"), F.first("grams").alias("grams"))
-    wanted = materialize(members.select("node").distinct().join(one, "node").select("node", "one.*", "grams"), "gram-members")
-    same = docs["doc_id"].eqNullSafe(wanted["doc_id"]) & docs["text_hash"].eqNullSafe(wanted["text_hash"])
-    sets = materialize(_with_sets(docs.join(wanted, same, "left_semi"), words), "compared-sets")
-
-    members = members.join(wanted.select("node", "grams"), "node")
-    tiles = members.groupBy("leader").agg(F.ceil(F.sum("grams") / tile_grams).cast("int").alias("tiles"))
-    own = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
-    dealt = (
-        members.join(tiles, "leader")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select(F.xxhash64("leader", F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "node")
-    )
-    groups = dealt.join(sets, "node").repartition(parts, "tile").sortWithinPartitions("tile")
+    members = materialize(met.join(one, "node").select("node", "component", "one.*", "grams"), "gram-groups")
+    tiles = members.groupBy("component").agg(F.ceil(F.sum("grams") / tile_grams).cast("int").alias("tiles"))
+    members = members.join(tiles, "component").withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    sets = _with_sets(docs.join(members, same).select("text", "node", "component", "tiles"), words)
+    own, other = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    dealt = sets.withColumn("own", own).withColumn("other", other)
+    tile = F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))
+    groups = dealt.select(tile.alias("tile"), "node", "set").repartition(parts, "tile").sortWithinPartitions("tile")
     reached = connected_components(_links(groups, percent)).withColumnRenamed("component", "group")
 
     named = named.join(reached, "node", "left").withColumn("group", F.coalesce("group", "node"))
