@@ -16,7 +16,6 @@ fragments of their own. Documents with equal sets count as one throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -93,22 +92,27 @@ class SizeClasses:
 def _segment_names(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
     """Names of the set's segments, for the fragments shared with the classes above and below.
 
-    Two similar sets may be equal only in fragments where both have nothing. These are at least
-    two, so each two empty fragments have a name as well.
+    Segments of few n-grams, or none, are often equal by chance or through a passage that very
+    many documents share. Such small ones are named by twos: similar sets have at least two equal
+    segments, so these are either two small ones, or one of them is large.
     """
     own, names = classes.of(len(grams)), []
     for shared in (own - 1, own):
         count = classes.fragments[shared]
         if not count:
             continue
-        fragment = (grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)
-        first = np.flatnonzero(np.concatenate(([True], fragment[1:] != fragment[:-1])))
-        place = (np.uint64(shared) << np.uint64(32)) + fragment[first]
-        names.append(_mixed(np.add.reduceat(grams, first) + place * MIX))
-        if count - len(first) > 1:
-            empty = np.setdiff1d(np.arange(count), fragment[first].astype(np.int64))
-            pairs = np.array(list(combinations(empty.tolist(), 2)), np.uint64)
-            names.append(_mixed((pairs[:, 0] << np.uint64(32)) + pairs[:, 1] + _mixed(np.array([~np.uint64(shared)]))))
+        small = 2 if count < 64 else 1 if count < 1500 else 0  # keeps the number of twos low
+        fragment = ((grams >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+        size = np.bincount(fragment, minlength=count)
+        name = (np.uint64(shared) << np.uint64(32)) + np.arange(count, dtype=np.uint64)
+        name *= MIX
+        held = np.flatnonzero(size)
+        name[held] += np.add.reduceat(grams, np.cumsum(size)[held] - size[held])
+        name = _mixed(name)
+        names.append(name[size > small])
+        few = name[size <= small]
+        a, b = np.triu_indices(len(few), 1)
+        names.append(_mixed(few[a] * MIX + few[b]))
     return np.concatenate(names) if names else np.zeros(0, np.uint64)
 
 
