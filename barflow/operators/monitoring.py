@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from barflow.functions import parse_feed_date, redact_tokens, valid_symbol
 from barflow.functions.rows import keep_rows
-from barflow.schema import OUTCOME_OK
+from barflow.schema import FEED_FIELDS, OUTCOME_OK
 from barflow.sources.responses import distinct_deliveries, parsed_records, with_outcome
 
 SUCCESS = "success"
@@ -129,15 +129,9 @@ def late_deliveries(usable: DataFrame, min_lag_days: int = 5) -> DataFrame:
     )
 
 
-KNOWN_FIELDS = (
-    "date", "minute", "label", "high", "low", "open", "close",
-    "average", "volume", "notional", "numberOfTrades",
-)
-
-
 def schema_drift_report(field_names: DataFrame) -> DataFrame:
     """Record fields beyond the known eleven: records, deliveries and symbols holding each."""
-    extra = field_names.where(~F.col("field").isin(*KNOWN_FIELDS))
+    extra = field_names.where(~F.col("field").isin(*FEED_FIELDS))
     return extra.groupBy("field").agg(
         F.count(F.lit(1)).cast("bigint").alias("records"),
         F.count_distinct("delivery").cast("bigint").alias("deliveries"),

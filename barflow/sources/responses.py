@@ -5,8 +5,9 @@ response can be stored twice; copies share ``delivery`` and are identical.
 
 Bodies are parsed on the JVM with ``from_json``. That parser would re-render numbers (``23.00``
 becomes ``23.0``, long ones lose digits), so numbers are put in quotes first and arrive exactly
-as written. It would also ignore text after the end of the JSON value and accept single quotes;
-the body is therefore parsed as the only element of an array, with strict options.
+as written. It would also ignore text after the end of the JSON value and accept single quotes.
+The body is therefore parsed, with strict options, as the first element of an array whose second
+one is a checksum of the body: a body that ends too early keeps the parser from finding it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import types as T
 from barflow.functions.rows import keep_rows
 from barflow.schema import FEED_FIELDS, FEED_RECORD_SCHEMA, OUTCOME_OK, RESPONSE_COLUMNS
 
-BODY_SCHEMA = T.ArrayType(FEED_RECORD_SCHEMA)
+#: Tells objects from other values without reading any of their fields.
+ANY_OBJECT = T.StructType([T.StructField("end of body", T.StringType())])
 
 JSON_WHITESPACE = " \t\n\r"
 
@@ -29,12 +31,17 @@ USABLE_COLUMNS = ("delivery", "run_id", "symbol", "request_range", "requested_at
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Text up to the next number outside of strings, then that number. Matches follow each other
-# without gaps, so a quote always opens a string; a malformed number ends them.
+# without gaps, so a quote always opens a string; a malformed number, or one in place of a field
+# name, ends them.
 NEXT_NUMBER = (
     r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])"
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-]|[ \t\n\r]*:)"
 )
 
+# A field whose value is an array or an object, and the mark of numbers in quotes in such bodies.
+NESTED_VALUE = r":[ \t\n\r]*[\[{]"
+QUOTED_NUMBER = r'"\\u0001([^"]*)"'
+
 # The marks of repeated deliveries: 2**25 bits in rows of 2**15, so 4 MB at any input size.
 MARK_BITS = 1 << 25
 
@@ -91,19 +98,41 @@ def _array_text() -> Column:
     return F.ltrim(F.col("body"), F.lit(JSON_WHITESPACE)).startswith("[")
 
 
-def _only_element(body: Column, element: T.DataType) -> Column:
-    """The body parsed as ``element``; null unless it is one JSON value and nothing else."""
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(element), STRICT_JSON)
-    return F.when(F.size(parsed) == 1, parsed[0])
+def _whole_array(text: Column, record: T.StructType) -> Column:
+    """The JSON array of objects that makes up all of ``text``; null for any other text."""
+    check, field = F.xxhash64("body").cast("string"), record.fieldNames()[0]
+    closed = F.concat(F.lit("["), text, F.lit(f',[{{"{field}":"'), check, F.lit('"}]]'))
+    parsed = F.from_json(closed, T.ArrayType(T.ArrayType(record)), STRICT_JSON)
+    whole = F.filter(F.array(parsed), lambda p: F.get(F.get(p, F.lit(1)), F.lit(0))[field] == check)
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def parsed_records() -> Column:
-    return _only_element(F.regexp_replace("body", NEXT_NUMBER, '$1"$2"'), BODY_SCHEMA)
+    """The records of the body, each field as text; null unless it is an array of objects.
+
+    A nested value gives its JSON text without white space. Numbers in it must lose their quotes
+    again, so in bodies that have nested values all quoted numbers carry a mark.
+    """
+    nested = F.col("body").rlike(NESTED_VALUE)
+    quoted = F.when(nested, F.regexp_replace("body", NEXT_NUMBER, r'$1"\\u0001$2"')).otherwise(
+        F.regexp_replace("body", NEXT_NUMBER, '$1"$2"')
+    )
+    records = _whole_array(quoted, FEED_RECORD_SCHEMA)
+
+    def written(value: Column) -> Column:
+        return F.when(value.startswith("\x01"), F.substring(value, 2, 2**31 - 1)).otherwise(
+            F.regexp_replace(value, QUOTED_NUMBER, "$1")
+        )
+
+    as_written = lambda r: F.when(r.isNotNull(), F.struct(*[written(r[f]).alias(f) for f in FEED_FIELDS]))
+    return F.when(nested, F.transform(records, as_written)).otherwise(records)
 
 
 def _is_json() -> Column:
-    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
-    return F.coalesce(F.size(F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT_JSON)) == 1, F.lit(False))
+    check = F.xxhash64("body").cast("string")
+    closed = F.concat(F.lit("["), F.col("body"), F.lit(',"'), check, F.lit('"]'))
+    parsed = F.from_json(closed, T.ArrayType(T.StringType()), STRICT_JSON)
+    return F.coalesce(F.get(parsed, F.lit(1)) == check, F.lit(False))
 
 
 def _objects_only(parsed: Column) -> Column:
@@ -129,25 +158,15 @@ def _outcome(parsed: Column) -> Column:
     )
 
 
-def response_outcome() -> Column:
-    """Outcome of a landed response: ``ok`` or the first skip reason that applies.
+def with_outcome(responses: DataFrame) -> DataFrame:
+    """Responses with an ``outcome`` column: ``ok`` or the first skip reason that applies.
 
     ``ok`` means no transport error, a status below 400 and a body that is a JSON array of one
-    or more objects. The array test needs the leading ``[`` because ``from_json`` would also
-    accept a lone object as a one-element array, and null elements are rejected explicitly.
-    The costlier tests that tell not-JSON from other JSON run only for bodies that are not
-    arrays of objects. Prefer ``with_outcome``, which parses each body once.
+    or more objects. Telling that takes one parse of the body that reads no field. The tests
+    that tell not-JSON from other JSON run only for bodies that are not arrays of objects.
     """
-    return _outcome(
-        F.when(_answered() & _array_text(), _objects_only(parsed_records()))
-    )
-
-
-def with_outcome(responses: DataFrame) -> DataFrame:
-    """Responses with an ``outcome`` column; each body is parsed at most once."""
-    parsed = responses.withColumn(
-        "_parsed", F.when(_answered() & _array_text(), parsed_records())
-    )
+    objects = F.when(_answered() & _array_text(), _whole_array(F.col("body"), ANY_OBJECT))
+    parsed = responses.withColumn("_parsed", objects)
     return parsed.withColumn("outcome", _outcome(_objects_only(F.col("_parsed")))).drop("_parsed")
 
 

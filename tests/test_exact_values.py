@@ -41,6 +41,11 @@ def test_an_overflowing_number_fails_the_load(spark):
         ('[{"label":"a"}] trailing words', "not_json"),
         ('[{"label":"a"}][{"label":"b"}]', "not_json"),
         ('[{"label":"a"}],[{"label":"b"}]', "not_json"),
+        ('[{"label":"a"}]] trailing words', "not_json"),
+        ('[{"label":"a"}],[{"date":"1"}]] x', "not_json"),
+        ('[{1:5,"label":"a"}]', "not_json"),
+        ('[{"label":"a"},{"high" :{"1" : [2,{"a": 3}]}}]', "ok"),
+        ('[{"label":"a"},null]', "not_array"),
         ("[{'label':'a'}]", "not_json"),
         ('[{"high":007}]', "not_json"),
         ("[]", "empty_array"),
@@ -62,3 +67,10 @@ def test_quotes_and_digits_inside_text_stay(spark):
     body = r'[{"label":":5, \"6\" -7","high":-1.50}]'
     row = decode_records(_landed(spark, [body])).first()
     assert (row.label, row.high) == (':5, "6" -7', "-1.50")
+
+
+def test_nested_values_keep_their_numbers(spark):
+    body = r'[{"label":{"a":1.50,"b":["2",-3.0e5]},"high":7.10,"low":"7.10","open":"\"1"},{"label":[]}]'
+    first, second = decode_records(_landed(spark, [body])).orderBy("seq").collect()
+    assert first.label == '{"a":1.50,"b":["2",-3.0e5]}' and second.label == "[]"
+    assert (first.high, first.low, first.open, second.high) == ("7.10", "7.10", '"1', None)
