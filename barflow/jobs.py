@@ -14,11 +14,12 @@ import uuid as _uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as _F
 
-from barflow.operators import analytics, approx, audits, clean, dedupe, merge, models, monitoring
+from barflow.operators import analytics, approx, audits, clean, correlations, dedupe, merge, models, monitoring, versions
 from barflow.schema import BAR_COLUMNS
 from barflow.plans import replay
-from barflow.plans.ingest import BarStore, clean_batch, ingest, materialize_batch
+from barflow.plans.ingest import BarStore, clean_batch, ingest, materialize_batch, stored_report
 from barflow.session import new_scratch_dir, scratch_root
+from barflow.sinks import colocated, maintenance
 from barflow.sinks import tables as sink
 from barflow.sinks.upsert import staged_upsert as _staged_upsert
 from barflow.sources import responses as resp
@@ -117,6 +118,15 @@ def dedupe_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _latest_batch(spark, tables_dir)
 
 
+def bar_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each delivered bar and the deliveries between which it was current."""
+    # The request time travels with the delivery, so no join has to fetch it for every bar.
+    sent = _F.struct("delivery", "requested_at").alias("delivery")
+    records = resp.decode_records(_landed(spark, tables_dir).withColumn("delivery", sent))
+    delivered = clean.clean_records(records, keep_position=True).withColumn("requested_at", _F.col("delivery.requested_at"))
+    return versions.bar_versions(delivered.withColumn("delivery", _F.col("delivery.delivery")))
+
+
 # Merge --------------------------------------------------------------------------------------
 
 
@@ -231,6 +241,12 @@ def excess_return_vs_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.excess_return_vs_index(minute_returns(spark, tables_dir).checkpoint())
 
 
+def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of the minute returns of every two symbols, for portfolio risk."""
+    scratch_root(spark)
+    return correlations.return_correlations(minute_returns(spark, tables_dir).checkpoint())
+
+
 # Audits of stored and delivered bars --------------------------------------------------------
 
 
@@ -354,6 +370,18 @@ def run_symbol_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.run_symbol_gaps(t.fetch_runs, t.watchlist, t.responses)
 
 
+def latest_symbol_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each active watchlist symbol with its latest usable landed response."""
+    t = Tables(spark, tables_dir)
+    return monitoring.latest_symbol_responses(t.watchlist, t.responses)
+
+
+def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The requests that would fill the symbol-days which the store lacks after the ingest."""
+    t = Tables(spark, tables_dir)
+    return monitoring.refetch_plan(t.watchlist, t.fetch_runs, ingest_bars(spark, tables_dir))
+
+
 # Approximate statistics ---------------------------------------------------------------------
 
 
@@ -450,6 +478,24 @@ def staged_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bars(spark, store.target_path)
 
 
+def colocated_bar_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge bar_staging into bar_history as tables bucketed alike by bar key."""
+    t, root, name = Tables(spark, tables_dir), new_scratch_dir(spark, "colocated"), _uuid.uuid4().hex[:12]
+    history, staging = f"bars_{name}", f"bars_staging_{name}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    colocated.create_colocated_table(t.bar_history, history, buckets, f"{root}/history")
+    colocated.create_colocated_table(t.bar_staging, staging, buckets, f"{root}/staging")
+    colocated.merge_colocated(spark, history, staging, f"{root}/merged")
+    return sink.read_table(spark, history)
+
+
+def history_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair a store holding bar_history: one row per key stays, the others are set aside."""
+    store = _new_store(spark, Tables(spark, tables_dir).bar_history)
+    maintenance.remove_repeated_keys(spark, store.target_path, f"{store.target_path}-removed")
+    return read_bars(spark, store.target_path)
+
+
 def _ingest(spark, tables_dir, updates=merge.DEFAULT_UPDATES, responses=None, record_filter=None):
     t = Tables(spark, tables_dir)
     store = _new_store(spark, t.bar_history)
@@ -462,6 +508,13 @@ def ingest_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir)
 
 
+def ingest_skipped_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest with a stored report of the responses that it skipped; returns the report."""
+    store, reports = _new_store(spark, Tables(spark, tables_dir).bar_history), f"{new_scratch_dir(spark, 'reports')}/skipped"
+    load = ingest(spark, _landed(spark, tables_dir), store, report_path=reports)
+    return stored_report(spark, reports, load.load_id)
+
+
 def ingest_bars_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingest with the historical update rule (open_price from the delivered low)."""
     return _ingest(spark, tables_dir, updates=merge.COMPAT_UPDATES)

@@ -60,6 +60,15 @@ SELECT Ticker, date, minute, prev_minute,
 FROM p WHERE prev_minute IS NOT NULL
 """
 
+RETURN_CORRELATIONS = f"""
+WITH r AS ({MINUTE_RETURNS})
+SELECT a.Ticker AS ticker_a, b.Ticker AS ticker_b, count(*) AS shared,
+  CASE WHEN min(a.log_return) < max(a.log_return) AND min(b.log_return) < max(b.log_return)
+       THEN corr(a.log_return, b.log_return) END AS correlation
+FROM r a JOIN r b ON a.date = b.date AND a.minute = b.minute AND a.prev_minute = b.prev_minute AND a.Ticker < b.Ticker
+GROUP BY a.Ticker, b.Ticker HAVING count(*) > 1
+"""
+
 _MOD = ("CAST(substr(minute, 1, 2) AS INTEGER) * 60 + CAST(substr(minute, 4, 2) AS INTEGER)")
 
 ROLLING_VOLATILITY = f"""

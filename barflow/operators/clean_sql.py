@@ -139,6 +139,23 @@ WITH c AS (
 SELECT Ticker, date, minute, label, {", ".join(_STORED_NAMES)}, delivery FROM c WHERE rn = 1
 """
 
+_VALUES = ", ".join(["label", *_STORED_NAMES])
+
+BAR_VERSION_HISTORY = f"""
+WITH c AS (
+  SELECT * FROM ({CONFORM_SCHEMA})
+  QUALIFY row_number() OVER (PARTITION BY Ticker, date, minute, delivery ORDER BY seq DESC) = 1
+), v AS (
+  SELECT * FROM c
+  WINDOW k AS (PARTITION BY Ticker, date, minute ORDER BY delivery)
+  QUALIFY row_number() OVER k = 1 OR row({_VALUES}) IS DISTINCT FROM lag(row({_VALUES})) OVER k
+), sent AS (SELECT DISTINCT delivery, requested_at FROM responses)
+SELECT Ticker, date, minute, {_VALUES}, row_number() OVER k AS version, delivery AS valid_from, requested_at,
+  lead(delivery) OVER k AS valid_to
+FROM v JOIN sent USING (delivery)
+WINDOW k AS (PARTITION BY Ticker, date, minute ORDER BY delivery)
+"""
+
 COERCION_QUARANTINE = f"""
 WITH r AS ({RECORDS}),
 u AS (

@@ -72,3 +72,10 @@ HAVING count(*) > 1 OR Ticker IS NULL OR date IS NULL OR minute IS NULL
 TABLE_SCAN = "SELECT * FROM bar_history"
 
 UNION_FEEDS = "SELECT * FROM bar_history UNION ALL SELECT * FROM bar_staging"
+
+HISTORY_DEDUPLICATION = """
+SELECT * FROM bar_history
+QUALIFY row_number() OVER (PARTITION BY Ticker, date, minute ORDER BY
+  volume DESC NULLS LAST, notional DESC NULLS LAST, numberOfTrades DESC NULLS LAST, open_price DESC NULLS LAST,
+  high DESC NULLS LAST, low DESC NULLS LAST, close_price DESC NULLS LAST, average DESC NULLS LAST, label DESC NULLS LAST) = 1
+"""

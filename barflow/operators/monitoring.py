@@ -221,3 +221,31 @@ def run_symbol_gaps(runs: DataFrame, watchlist: DataFrame, responses: DataFrame)
     return joined.where(F.coalesce(F.col("usable"), F.lit(0)) == 0).select(
         "logical_date", "symbol", F.coalesce(F.col("attempts"), F.lit(0).cast("bigint")).alias("attempts")
     )
+
+
+def latest_symbol_responses(watchlist: DataFrame, responses: DataFrame) -> DataFrame:
+    """The latest usable response of every active watchlist symbol, as one fetch of all of them
+    would land; symbols that never had one come with nulls.
+
+    Only the deliveries are compared, so no body is shuffled before it is known to be wanted.
+    """
+    usable = keep_rows(with_outcome(responses).withColumn("_ok", F.col("outcome") == OUTCOME_OK), "_ok")
+    latest = usable.groupBy("symbol").agg(F.max("delivery").alias("delivery"))
+    wanted = watchlist.where("active").select("symbol").join(latest, "symbol", "left")
+    landed = distinct_deliveries(responses).drop("symbol")
+    return wanted.join(landed, "delivery", "left").select(*responses.columns)
+
+
+def refetch_plan(watchlist: DataFrame, runs: DataFrame, stored: DataFrame) -> DataFrame:
+    """(symbol, date, request_range) for every symbol-day that ``stored`` bars lack.
+
+    Days are those that the store holds for any symbol, and the weekdays without a successful
+    fetch. Each active symbol that can be fetched as written needs all of them since it was added.
+    The days are collected, which the calendar bounds, so that symbols and days need no join.
+    """
+    held = stored.select(F.col("Ticker").alias("symbol"), "date").distinct()
+    missed = missed_run_days(runs).where(F.weekday("logical_date") < 5).select(F.col("logical_date").alias("date"))
+    days = sorted(r["date"] for r in held.select("date").union(missed).distinct().collect() if r["date"] is not None)
+    since_added = F.filter(F.array(*map(F.lit, days)).cast("array<date>"), lambda day: day >= F.col("added_on"))
+    wanted = watchlist.where(F.col("active") & valid_symbol(F.col("symbol"))).select("symbol", F.explode(since_added).alias("date"))
+    return wanted.join(held, ["symbol", "date"], "left_anti").select("symbol", "date", F.date_format("date", "yyyyMMdd").alias("request_range"))

@@ -7,7 +7,8 @@ else is written; reload staging from it; upsert staging into the target rewritin
 batch's dates; read back a preview.
 
 The skipped responses are returned as a lazy report; computing it parses the failed bodies
-again, so it is left to the caller to run or store.
+again, so it is left to the caller to run. With a ``report_path`` the ingest stores it itself, in
+the same step as the bars and under the ``load_id`` of this load.
 """
 
 from __future__ import annotations
@@ -20,13 +21,18 @@ from pyspark.sql import functions as F
 
 from barflow.operators import clean, dedupe, merge, monitoring
 from barflow.schema import BAR_COLUMNS
-from barflow.session import new_scratch_dir
+from barflow.session import new_scratch_dir, run_id
 from barflow.sinks import tables as sink
-from barflow.sinks.upsert import staged_upsert
+from barflow.sinks.upsert import Beside, staged_upsert
 from barflow.sources import responses as resp
 from barflow.sources.tables import preview
 
 
+REPORT_COLUMNS = (
+    "delivery bigint, run_id bigint, symbol string, requested_at timestamp, status int, reason string, error string"
+)
+
+
 @dataclass
 class BarStore:
     """A target table (date-partitioned) and its staging table, with their locations."""
@@ -53,6 +59,7 @@ class IngestResult:
     skipped: DataFrame
     dates: list = field(default_factory=list)
     preview: list[Row] = field(default_factory=list)
+    load_id: str | None = None
 
 
 @dataclass
@@ -100,8 +107,12 @@ def ingest(
     updates: Mapping[str, str] = merge.DEFAULT_UPDATES,
     record_filter: Column | None = None,
     preview_rows: int = 20,
+    report_path: str | None = None,
 ) -> IngestResult:
     store.ensure(spark)
+    skipped, load_id, beside = monitoring.skipped_responses_report(responses), run_id(), None
+    if report_path is not None:
+        beside = Beside(skipped.select(F.lit(load_id).alias("load_id"), "*"), report_path, "load_id")
     batch = materialize_batch(spark, latest_batch(responses, record_filter))
     sink.reload_staging(spark, batch, store.staging_table)
     # The batch holds each key once and no null key part by construction, so the upsert's own
@@ -113,11 +124,19 @@ def ingest(
         updates=updates,
         validate=False,
         table_name=store.target_table,
+        beside=beside,
     )
     target = store.target(spark)
     return IngestResult(
         target=target,
-        skipped=monitoring.skipped_responses_report(responses),
+        skipped=skipped,
         dates=dates,
         preview=preview(target, preview_rows).collect(),
+        load_id=load_id,
     )
+
+
+def stored_report(spark: SparkSession, report_path: str, load_id: str) -> DataFrame:
+    """The report that the load ``load_id`` stored; empty if it skipped no response."""
+    report = spark.read.schema(f"{REPORT_COLUMNS}, load_id string").parquet(report_path)
+    return report.where(F.col("load_id") == load_id).select("load_id", *report.columns[:-1])

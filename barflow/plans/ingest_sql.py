@@ -6,6 +6,7 @@ The source of a load is the latest delivery per key (``DEDUPE_LATEST_DELIVERY``)
 
 from barflow.operators.clean_sql import CLEAN_BARS, DEDUPE_LATEST_DELIVERY
 from barflow.operators.merge_sql import MERGE_UPSERT, TABLE_SCAN, UNION_FEEDS
+from barflow.operators.monitoring_sql import MISSED_RUN_DAYS, WATCHLIST_VALIDATION
 
 _KEYS_EQUAL = "s.Ticker = t.Ticker AND s.date = t.date AND s.minute = t.minute"
 _VALUES = ["label", "high", "low", "open_price", "close_price", "average", "volume", "notional", "numberOfTrades"]
@@ -51,3 +52,15 @@ WRITE_TABLE = UNION_FEEDS
 RELOAD_STAGING = CLEAN_BARS
 CLUSTERED_WRITE = TABLE_SCAN
 STAGED_UPSERT = MERGE_UPSERT
+
+REFETCH_PLAN = f"""
+WITH stored AS (SELECT DISTINCT Ticker, date FROM ({INGEST_BARS})),
+days AS (
+  SELECT date FROM stored
+  UNION SELECT logical_date FROM ({MISSED_RUN_DAYS}) WHERE isodow(logical_date) < 6
+)
+SELECT symbol, date, strftime(date, '%Y%m%d') AS request_range
+FROM watchlist JOIN days ON date >= added_on
+WHERE active AND symbol NOT IN (SELECT symbol FROM ({WATCHLIST_VALIDATION}))
+  AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.Ticker = symbol AND s.date = days.date)
+"""

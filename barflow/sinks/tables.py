@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barflow.schema import BAR_COLUMNS, BAR_DDL
+from barflow.sinks import fs
 
 # Write modes of the historical loader and their Spark equivalents.
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
@@ -32,7 +33,7 @@ def create_table_if_absent(
         f"CREATE TABLE IF NOT EXISTS {name} ({BAR_DDL}) USING parquet {partition} "
         f"LOCATION '{_quoted_path(location)}'"
     )
-    if partitioned:
+    if partitioned and fs.exists(spark, location):
         spark.catalog.recoverPartitions(name)
     return True
 

@@ -35,6 +35,7 @@ from barflow.sinks.tables import CLUSTER_COLUMNS, clustered_write
 from barflow.sources.tables import read_bars
 
 READY = "_READY"
+BESIDE = "_BESIDE"
 COMMITTED = "_COMMITTED"
 
 
@@ -50,6 +51,19 @@ class Step:
     number: int
 
 
+@dataclass(frozen=True)
+class Beside:
+    """Rows to store in the table at ``path`` together with a rewrite of another table.
+
+    ``partition`` is a column whose values no other run uses, so adding the rows again, after an
+    interruption, replaces them.
+    """
+
+    rows: DataFrame
+    path: str
+    partition: str
+
+
 def pending_root(spark: SparkSession, target_path: str) -> str:
     digest = hashlib.sha1(target_path.encode("utf-8")).hexdigest()[:16]
     return f"{scratch_root(spark)}/barflow/pending/{digest}"
@@ -90,6 +104,11 @@ def _swap_in(spark: SparkSession, folder: str, target_path: str, note: dict) ->
     The pending folder is already clustered, so a sort within each read split (no shuffle)
     is enough to keep every symbol's rows together and ordered by minute in the target.
     """
+    if note.get("beside"):
+        beside = note["beside"]
+        rows = spark.read.schema(beside["schema"]).parquet(f"{folder}/{BESIDE}")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(beside["partition"]).parquet(beside["path"])
     (
         spark.read.schema(note["schema"]).parquet(folder)
         .sortWithinPartitions(*note["order"])
@@ -103,12 +122,26 @@ def _swap_in(spark: SparkSession, folder: str, target_path: str, note: dict) ->
         fs.write_text(spark, _step_path(spark, target_path, step.sequence), str(step.number))
 
 
+def _ddl(rows: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+
+
 def _commit(
-    spark: SparkSession, rows: DataFrame, folder: str, target_path: str, partition: str, order: list[str], step: Step | None = None
+    spark: SparkSession,
+    rows: DataFrame,
+    folder: str,
+    target_path: str,
+    partition: str,
+    order: list[str],
+    step: Step | None = None,
+    beside: Beside | None = None,
 ) -> None:
     """Mark this run's pending folder, which holds ``rows``, as ready, swap it in and remove it."""
+    if beside:
+        beside.rows.write.parquet(f"{folder}/{BESIDE}")
     note = {
-        "schema": ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema),
+        "schema": _ddl(rows),
+        "beside": {"schema": _ddl(beside.rows), "path": beside.path, "partition": beside.partition} if beside else None,
         "partition": partition,
         "order": order,
         "step": asdict(step) if step else None,
@@ -132,6 +165,15 @@ def recover(spark: SparkSession, target_path: str) -> list[str]:
     return replayed
 
 
+def rewrite_dates(
+    spark: SparkSession, rows: DataFrame, target_path: str, step: Step | None = None, beside: Beside | None = None
+) -> None:
+    """Make ``rows`` all that the target holds for their dates, in clustered layout."""
+    folder = f"{pending_root(spark, target_path)}/{run_id()}"
+    clustered_write(rows, folder, mode="errorifexists")
+    _commit(spark, rows, folder, target_path, "date", list(CLUSTER_COLUMNS), step, beside)
+
+
 def staged_upsert(
     spark: SparkSession,
     source: DataFrame,
@@ -140,25 +182,25 @@ def staged_upsert(
     validate: bool = True,
     table_name: str | None = None,
     step: Step | None = None,
+    beside: Beside | None = None,
 ) -> list:
     """Merge ``source`` into the bar table at ``target_path``; returns the dates rewritten.
 
     ``source`` should be materialized (a table or written files): it is read several times.
+    ``beside`` is stored in the same step, also when the source is empty.
     """
     recover(spark, target_path)
     if validate:
         validate_batch(source)
     dates = sorted(r["date"] for r in source.select("date").distinct().collect())
-    if not dates:
+    if not dates and beside is None:
         return []
     if fs.exists(spark, target_path):
         current = read_bars(spark, target_path).where(F.col("date").isin(dates))
     else:
         current = spark.createDataFrame([], source.select(*BAR_COLUMNS).schema)
     merged = merge.upsert(current, source, updates=updates, validate=False)
-    folder = f"{pending_root(spark, target_path)}/{run_id()}"
-    clustered_write(merged, folder, mode="errorifexists")
-    _commit(spark, merged, folder, target_path, "date", list(CLUSTER_COLUMNS), step)
+    rewrite_dates(spark, merged, target_path, step, beside)
     if table_name is not None:
         spark.catalog.recoverPartitions(table_name)
         spark.catalog.refreshTable(table_name)

@@ -34,6 +34,9 @@ DEFAULT_RATE_PER_SECOND = 5.0
 
 ENDPOINT = "intraday_prices"
 
+# Answers a task holds before it passes them on.
+ANSWERS_AT_ONCE = 20
+
 FETCH_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
@@ -76,6 +79,8 @@ def _without_secret(text: str, token: str | None) -> str:
 def _fetcher(base_url, token, request_range, interval, timeout, transport):
     headers = {"Accept": "application/json"}
 
+    columns = [f.name for f in FETCH_SCHEMA.fields]
+
     def fetch(batches):
         next_at = time.monotonic()
         for pdf in batches:
@@ -94,7 +99,11 @@ def _fetcher(base_url, token, request_range, interval, timeout, transport):
                 except Exception as exc:
                     error = _without_secret(f"{type(exc).__name__}: {exc}", token)
                 rows.append((symbol, request_range, requested_at, status, body, error, latency))
-            yield pd.DataFrame(rows, columns=[f.name for f in FETCH_SCHEMA.fields])
+                if len(rows) == ANSWERS_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
 
     return fetch
 
