@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from barflow.llm.buffers import LOWER, SpanHasher, chunks, word_spans
 from barflow.llm.fm_index import FMIndex
+from barflow.llm.stage import with_other_columns
 
 #: Item words searched for in one pass over the documents; more items take further passes.
 PASS_WORDS = 2_000_000
@@ -135,8 +136,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, keep: Sequen
     is left out) and ``leaks``, the merged (start, end) byte spans. ``keep`` names the columns
     of ``docs`` to return, all by default; ones named like the new columns are replaced.
     """
+    if keep is None:
+        return with_other_columns(lambda texts: find_leaks(texts, items, window, texts.columns), docs, ("doc_id", "text"))
     added = ("n_words", "n_hit", "item_ids", "leaks")
-    keep = [c for c in (docs.columns if keep is None else keep) if c not in added]
+    keep = [c for c in keep if c not in added]
     passes, words = [([], [])], 0
     for item in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         words += len((item["text"] or "").split())

@@ -83,9 +83,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words a mix with weights 5, 2, 1 over the sources takes from each document."""
+    """How many words a mix with weights 5, 2, 1 over the sources takes from each document, and
+    in which passes and shards."""
     planned = mixing.plan_mixture(_table(spark, tables_dir, "documents"), weights=(5, 2, 1), max_repeats=3)
-    return planned.select("doc_id", "size", "source_size", "target", "taken")
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "draws")
 
 
 def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

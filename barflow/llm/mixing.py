@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from barflow.llm.stage import with_other_columns
+
 #: Blocks per source and pass.
 BLOCKS = 1024
 
@@ -104,8 +106,13 @@ def plan_mixture(
     names in ``docs`` are replaced. Rows that repeat a doc_id stand at the same place of the
     order. Reruns give the same result; an empty table gives an empty one.
     """
+    plan = lambda texts: _plan_mixture(texts, weights, max_repeats, shards, seed)
+    return with_other_columns(plan, docs, ("doc_id", "text", "source"))
+
+
+def _plan_mixture(docs: DataFrame, weights: Sequence[float], max_repeats: int, shards: int, seed: int) -> DataFrame:
     spark = docs.sparkSession
-    docs = docs.drop("size", "source_size", "target", "taken", "draws").withColumns(
+    docs = docs.withColumns(
         {
             "size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
             "_place": F.xxhash64(F.lit(seed), "doc_id"),
@@ -195,4 +202,4 @@ def draw_mixture(planned: DataFrame, seed: int = 42) -> DataFrame:
     drawn = planned.drop("pass", "shard", "words").select("*", F.inline("draws")).drop("draws")
     drawn = drawn.withColumn("text", F.when(F.col("words") < F.col("size"), cut).otherwise(F.col("text")))
     order = F.xxhash64(F.lit(seed), "doc_id", "pass")
-    return drawn.repartition("shard", F.pmod(order, F.lit(64))).sortWithinPartitions("shard", order)
+    return drawn.repartitionByRange("shard", order).sortWithinPartitions("shard", order)

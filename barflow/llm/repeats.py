@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from barflow.llm.buffers import SpanHasher, chunks, flat_utf8
-from barflow.llm.stage import materialize
+from barflow.llm.stage import materialize, with_other_columns
 
 #: Bytes that the first round names.
 PREFIX = 24
@@ -198,6 +198,10 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     if not PREFIX < length < PREFIX + 256:
         raise ValueError(f"length must be over {PREFIX} and below {PREFIX + 256}")
+    return with_other_columns(lambda texts: _remove_repeats(texts, length), docs, ("doc_id", "text"))
+
+
+def _remove_repeats(docs: DataFrame, length: int) -> DataFrame:
     check = F.shiftright(F.crc32(F.coalesce("text", F.lit(""))), 1)
     keyed = docs.drop("kept", "n_bytes", "n_removed", "n_spans").withColumns(
         {"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_check": check}

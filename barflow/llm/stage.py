@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,22 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_other_columns(operator: Callable[[DataFrame], DataFrame], docs: DataFrame, used: Collection[str]) -> DataFrame:
+    """``operator(docs)``, which sees only the ``used`` columns by name and keeps the others.
+
+    The others pass through it packed into one, so they may have any name, also one that the
+    operator gives to its own columns. Those that its result has too are replaced.
+    """
+    others = [c for c in docs.columns if c not in used]
+    if not others:
+        return operator(docs)
+    packed = F.struct(*(F.col(f"`{c}`") for c in others)).alias("other columns")
+    done = operator(docs.select(*(c for c in docs.columns if c in used), packed))
+    made = [c for c in done.columns if c != "other columns"]
+    taken = {c.lower() for c in made}
+    return done.select(*made, *(F.col("other columns")[c].alias(c) for c in others if c.lower() not in taken))
+
+
 def hash_sample(df: DataFrame, key: str, rows: int, total: int) -> DataFrame:
     """About ``rows`` of the ``total`` rows of ``df``, always the same ones, chosen by ``key``.
 

@@ -208,8 +208,67 @@ def test_language_model_scores_every_row(docs, rows):
 def test_license_notices_are_found(spark):
     text = f"{sentence(20)}\nReleased under the MIT License.\n{sentence(9)}"
     docs = spark.createDataFrame([(1, text), (2, licenses.NOTICES[1][1].replace("obtain", "get")), (3, "the MIT License"), (4, None)], "doc_id long, text string")
-    found = licenses.find_notices(docs, spark.createDataFrame(licenses.NOTICES, "license string, text string")).collect()
-    assert {(r["doc_id"], r["license"]) for r in found} == {(1, "MIT"), (2, "Apache-2.0")}
+    docs = docs.union(spark.createDataFrame([(5, f"{sentence(7)} (all rights  RESERVED)"), (None, text), (6, "")], "doc_id long, text string"))
+    notices = spark.createDataFrame([*licenses.NOTICES, ("none", "..."), ("none", None)], "license string, text string")
+    found = {(r["doc_id"], r["license"]): r["at_word"] for r in licenses.find_notices(docs, notices).collect()}
+    assert found == {(1, "MIT"): 20, (2, "Apache-2.0"): 0, (5, "proprietary"): 7, (None, "MIT"): 20}
+
+
+def test_notices_are_found_as_brute_force_finds_them(spark):
+    notices = [(f"n{n}", sentence(n)) for n in (1, 2, 4, 5, 6, 9, 13, 19, 20, 25, 40)]
+    texts = [f"{sentence(n * 7)} {text} {sentence(5)}" for n, (_, text) in enumerate(notices)] + [sentence(3000), f"{notices[-1][1]} {notices[-1][1]}"]
+    words = lambda text: re.findall(r"[^\W_]+", text.lower())
+    runs = lambda w, n: {tuple(w[i : i + n]) for i in range(len(w) - n + 1)}
+    held = lambda text, notice, n: runs(words(notice), n) <= runs(words(text), n)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_notices(docs, spark.createDataFrame(notices, "license string, text string"), least=1.0).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == {
+        (i, name) for i, text in enumerate(texts) for name, notice in notices if held(text, notice, min(5, len(words(notice))))
+    }
+
+
+CLASHING = ["doc", "check", "_doc", "_text", "passes", "_place", "text_hash", "toxic_id", "_row", "host", "path", "size", "other columns", "a.b"]
+
+
+def test_columns_of_any_name_pass_through(spark, docs, tmp_path):
+    named = docs.select("doc_id", "text", "source", *(docs.kept.alias(c) for c in CLASHING))
+    items = spark.createDataFrame([(1, "one two")], "item_id long, text string")
+    pages = named.withColumnsRenamed({"doc_id": "page_id", "text": "html", "source": "url"})
+    results = [repeats.remove_repeats(named), decontamination.find_leaks(named, items), html_text.main_texts(pages)]
+    planned = mixing.plan_mixture(named)
+    for result in [*results, planned]:
+        kept = [c for c in CLASHING if not (c == "size" and result is planned)]
+        key = "page_id" if "page_id" in result.columns else "doc_id"
+        assert all(set(r[1:]) == {r[0]} for r in result.select(key, *(f"`{c}`" for c in kept)).collect())
+    assert mixing.draw_mixture(planned).count() > 0
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, named, str(tmp_path))
+        assert result.columns == named.columns
+        assert all(set(r[1:]) == {r[0]} for r in result.select("doc_id", *(f"`{c}`" for c in CLASHING)).collect())
+
+
+def test_each_shard_stands_together_and_follows_the_plan(spark, docs):
+    planned = mixing.plan_mixture(docs, shards=4)
+    drawn = mixing.draw_mixture(planned)
+    parts = [list(p) for p in drawn.rdd.map(lambda r: r["shard"]).glom().collect()]
+    order = [s for p in sorted((p for p in parts if p), key=lambda p: (p[0], p[-1])) for s in p]
+    assert order == sorted(order) and len(set(order)) > 1
+    uses = planned.selectExpr("doc_id", "inline(draws)").collect()
+    assert sorted((r["doc_id"], r["pass"], r["shard"], r["words"]) for r in uses) == sorted(
+        (r["doc_id"], r["pass"], r["shard"], r["words"]) for r in drawn.collect()
+    )
+
+
+def test_names_within_an_article_and_open_paragraphs():
+    page = '<article>a<h2 id="comments">b</h2><code class="alert">c</code><p class="ad">no<h2>d</h2>e<div class="ad">no</div></article>'
+    assert " ".join(b["text"] for b in html_text.branches(page)) == "a b c d e"
+
+
+@pytest.mark.parametrize("unit", ["<div><b>", "<p>x<li>", "<table><td>x</i>"])
+def test_deeply_nested_pages_take_linear_time(unit):
+    assert len(html_text.branches(unit * 60_000 + "end")) > 0  # takes minutes if it is quadratic
 
 
 def test_empty_tables_give_empty_results(docs, spark):
