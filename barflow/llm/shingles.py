@@ -250,9 +250,10 @@ def overlap_groups(docs: DataFrame, words: int = 5, percent: int = 80, tile_gram
     met = connected_components(met.select(F.col("leader").alias("a"), F.col("node").alias("b")))
 
     one = named.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"), F.first("grams").alias("grams"))
-    members = materialize(met.join(one, "node").select("node", "component", "one.*", "grams"), "gram-groups")
+    members = met.join(one, "node").select("node", "component", F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("hash"), "grams")
     tiles = members.groupBy("component").agg(F.ceil(F.sum("grams") / tile_grams).cast("int").alias("tiles"))
-    members = members.join(tiles, "component").withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
+    # Written first, so that its size is known: while it is small, no text has to be shuffled.
+    members = materialize(members.join(tiles, "component").drop("grams"), "gram-groups")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     sets = _with_sets(docs.join(members, same).select("text", "node", "component", "tiles"), words)
     own, other = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
