@@ -532,9 +532,12 @@ def _scheduled_run_id(spark: SparkSession, tables_dir: str, logical_date: _dt.da
     return rows[0]["run_id"]
 
 
-def ingest_one_run(spark: SparkSession, tables_dir: str, logical_date: _dt.date = _dt.date(2024, 4, 2)) -> DataFrame:
-    """Load the responses of the successful fetch run of ``logical_date`` as one batch."""
-    run = _scheduled_run_id(spark, tables_dir, logical_date)
+def ingest_one_run(
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, logical_date: _dt.date = _dt.date(2024, 4, 2)
+) -> DataFrame:
+    """Load the responses of one fetch run as one batch: ``run_id``, or without one the successful
+    run of ``logical_date``."""
+    run = _scheduled_run_id(spark, tables_dir, logical_date) if run_id is None else run_id
     responses = Tables(spark, tables_dir).responses.where(_F.col("run_id") == _F.lit(run))
     # One run is a small slice of the landing, so all cores can share it.
     return _ingest(spark, tables_dir, responses=resp.spread(responses, spark.sparkContext.defaultParallelism))

@@ -109,3 +109,10 @@ def test_write_table_modes(spark):
         sink.write_table(t.bar_staging, name, mode="fail")
     with pytest.raises(ValueError):
         sink.write_table(t.bar_staging, name, mode="upsert")
+
+
+def test_a_run_is_loaded_by_its_id(spark):
+    t = Tables(spark, tables_dir("sf0.001"))
+    day = t.fetch_runs.where("logical_date = DATE'2024-04-02' AND state = 'success'").first()
+    by_id = jobs.ingest_one_run(spark, tables_dir("sf0.001"), run_id=day.run_id)
+    assert_same_rows(spark_rows(by_id), spark_rows(jobs.ingest_one_run(spark, tables_dir("sf0.001"))))
