@@ -14,10 +14,22 @@ import uuid as _uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as _F
 
-from barflow.operators import analytics, approx, audits, clean, correlations, dedupe, merge, models, monitoring, versions
+from barflow.operators import (
+    analytics,
+    approx,
+    audits,
+    clean,
+    correlations,
+    dedupe,
+    forecasts,
+    merge,
+    models,
+    monitoring,
+    versions,
+)
 from barflow.schema import BAR_COLUMNS
-from barflow.plans import replay
-from barflow.plans.ingest import BarStore, clean_batch, ingest, materialize_batch, stored_report
+from barflow.plans import daily, replay, withdraw
+from barflow.plans.ingest import BarStore, clean_batch, ingest, materialize_batch, stored_changes, stored_report
 from barflow.session import new_scratch_dir, scratch_root
 from barflow.sinks import colocated, maintenance
 from barflow.sinks import tables as sink
@@ -247,6 +259,16 @@ def return_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlations.return_correlations(minute_returns(spark, tables_dir).checkpoint())
 
 
+def volatility_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's volatility of a day, forecast from earlier days, next to what came."""
+    return forecasts.volatility_forecast(minute_returns(spark, tables_dir))
+
+
+def volume_schedule_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close orders spread by a symbol's past volume curve come to the day's average price."""
+    return forecasts.volume_schedule_backtest(_latest_batch(spark, tables_dir))
+
+
 # Audits of stored and delivered bars --------------------------------------------------------
 
 
@@ -382,6 +404,20 @@ def refetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.refetch_plan(t.watchlist, t.fetch_runs, ingest_bars(spark, tables_dir))
 
 
+def request_rate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how fast requests were sent against the limit of five a second, and refusals."""
+    return monitoring.request_rate_audit(Tables(spark, tables_dir).responses)
+
+
+def intraday_poll_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol-day, the share of the session that polls delivered before the daily fetch."""
+    t, poll = Tables(spark, tables_dir), monitoring.is_poll()
+    sent = _F.struct("delivery", _F.when(poll, _F.col("requested_at")).alias("polled_at")).alias("delivery")
+    records = resp.decode_records(_landed(spark, tables_dir).withColumn("delivery", sent))
+    bars = clean.clean_records(records, keep_position=True).select("Ticker", "date", "minute", "delivery.*")
+    return monitoring.intraday_poll_completeness(bars, t.responses.where(poll), t.fetch_runs, t.watchlist)
+
+
 # Approximate statistics ---------------------------------------------------------------------
 
 
@@ -515,6 +551,39 @@ def ingest_skipped_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_report(spark, reports, load.load_id)
 
 
+def load_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest with a stored feed of the rows that it adds or alters; returns the feed."""
+    store, feed = _new_store(spark, Tables(spark, tables_dir).bar_history), f"{new_scratch_dir(spark, 'feeds')}/changes"
+    load = ingest(spark, _landed(spark, tables_dir), store, feed_path=feed)
+    return stored_changes(spark, feed).where(_F.col("load_id") == load.load_id)
+
+
+def refresh_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stored table of daily bars, brought up to date after the ingest."""
+    history, root = Tables(spark, tables_dir).bar_history, new_scratch_dir(spark, "daily-bars")
+    store = _new_store(spark, history)
+    daily.create_daily_bars(history, f"{root}/bars")
+    ingest(spark, _landed(spark, tables_dir), store, feed_path=f"{root}/changes")
+    daily.refresh_daily_bars(spark, store.target_path, f"{root}/changes", f"{root}/bars")
+    return daily.read_daily_bars(spark, f"{root}/bars")
+
+
+def withdraw_run(
+    spark: SparkSession, tables_dir: str, run_id: int | None = None, logical_date: _dt.date = _dt.date(2024, 4, 2)
+) -> DataFrame:
+    """The ingest, then the bars of one fetch run taken out again: ``run_id``, or without one the
+    first successful run of ``logical_date``, if there is any."""
+    t, landed = Tables(spark, tables_dir), _landed(spark, tables_dir)
+    if run_id is None:
+        of_day = t.fetch_runs.where((_F.col("logical_date") == _F.lit(logical_date)) & (_F.col("state") == "success"))
+        run_id = of_day.agg(_F.min("run_id")).first()[0]
+    store = _new_store(spark, t.bar_history)
+    ingest(spark, landed, store)
+    if run_id is not None:
+        withdraw.withdraw_run(spark, landed, t.bar_history, store.target_path, run_id)
+    return read_bars(spark, store.target_path)
+
+
 def ingest_bars_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingest with the historical update rule (open_price from the delivered low)."""
     return _ingest(spark, tables_dir, updates=merge.COMPAT_UPDATES)
@@ -572,8 +641,7 @@ def incremental_ingest_compat(spark: SparkSession, tables_dir: str) -> DataFrame
     """Replay deliveries run by run under the historical update rule into the stored history."""
     t = Tables(spark, tables_dir)
     store = _new_store(spark, t.bar_history)
-    source = materialize_batch(spark, replay.replay_source(t.responses))
-    _staged_upsert(spark, source, store.target_path, updates=merge.COMPAT_UPDATES, validate=False)
+    replay.replay(spark, _landed(spark, tables_dir), store.target_path, "deliveries")
     return read_bars(spark, store.target_path)
 
 

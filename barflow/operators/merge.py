@@ -185,3 +185,25 @@ def change_summary(target: DataFrame, source: DataFrame, keys: Sequence[str] = K
         total(F.when(in_s & ~in_t, F.col("_copies")).otherwise(0)).alias("inserted_rows"),
         total(F.when(in_t & ~in_s, 1).otherwise(0)).alias("untouched_rows"),
     )
+
+
+def row_changes(target: DataFrame, source: DataFrame) -> DataFrame:
+    """(change, the bar columns): what an upsert of ``source`` adds to ``target`` or alters in it.
+
+    A source row that matches no target row gives one row, ``insert``. A target row that gets
+    another value in any column, null included, gives two, ``before`` and ``after``; copies of a
+    row each give their own. Taking the ``before`` rows from the target and adding the others
+    gives the merged table. ``target`` need only hold the dates of ``source``.
+    """
+    joined = _marked(target, "_in_t").alias("t").join(source.select(*BAR_COLUMNS).alias("s"), on=list(KEY), how="right")
+
+    def change(kind: str, side: str) -> Column:
+        return F.struct(F.lit(kind).alias("change"), *(F.col(f"{side}.{c}").alias(c) for c in VALUE_COLUMNS))
+
+    same = F.lit(True)
+    for c in VALUE_COLUMNS:
+        same = same & F.col(f"t.{c}").eqNullSafe(F.col(f"s.{c}"))
+    changes = F.when(F.col("_in_t").isNull(), F.array(change("insert", "s"))).when(
+        ~same, F.array(change("before", "t"), change("after", "s"))
+    )
+    return joined.select(*KEY, F.inline(changes)).select("change", *BAR_COLUMNS)

@@ -7,13 +7,13 @@ at-least-once and may store one response twice.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barflow.functions import parse_feed_date, redact_tokens, valid_symbol
 from barflow.functions.rows import keep_rows
-from barflow.schema import FEED_FIELDS, OUTCOME_OK
+from barflow.schema import FEED_FIELDS, OUTCOME_OK, SESSION_FIRST_MINUTE, SESSION_LAST_MINUTE, SESSION_MINUTES
 from barflow.sources.responses import distinct_deliveries, parsed_records, with_outcome
 
 SUCCESS = "success"
@@ -249,3 +249,68 @@ def refetch_plan(watchlist: DataFrame, runs: DataFrame, stored: DataFrame) -> Da
     since_added = F.filter(F.array(*map(F.lit, days)).cast("array<date>"), lambda day: day >= F.col("added_on"))
     wanted = watchlist.where(F.col("active") & valid_symbol(F.col("symbol"))).select("symbol", F.explode(since_added).alias("date"))
     return wanted.join(held, ["symbol", "date"], "left_anti").select("symbol", "date", F.date_format("date", "yyyyMMdd").alias("request_range"))
+
+
+# Pace of the requests -----------------------------------------------------------------------
+
+
+def request_rate_audit(responses: DataFrame, limit: int = 5) -> DataFrame:
+    """Per UTC day: how fast requests were sent against a limit for each second, and how many the
+    API refused.
+
+    The rate at a request is the number of requests within the second up to it, its own moment
+    included. Requests are counted per microsecond first and every count stands in its own clock
+    second and in the next one, so a window never holds more than two seconds.
+    """
+    requests = responses.select(
+        "delivery",
+        F.unix_micros("requested_at").alias("at"),
+        utc_date(F.col("requested_at")).alias("day"),
+        F.coalesce(F.col("status") == 429, F.lit(False)).cast("int").alias("refused"),
+    ).dropDuplicates(["delivery"])
+    moments = requests.groupBy("day", "at").agg(F.count(F.lit(1)).alias("n"), F.sum("refused").alias("refused"))
+    own = F.floor(F.col("at") / 1_000_000)
+    last_second = Window.partitionBy("second").orderBy("at").rangeBetween(-999_999, 0)
+    rated = (
+        moments.select("*", F.explode(F.array(own, own + 1)).alias("second"))
+        .withColumn("rate", F.sum("n").over(last_second))
+        .where(F.col("second") == own)
+    )
+    fast = F.col("rate") > limit
+    return rated.groupBy("day").agg(
+        F.sum("n").alias("requests"),
+        F.max("rate").alias("peak_rate"),
+        F.sum(F.when(fast, F.col("n")).otherwise(0)).alias("over_limit"),
+        F.sum("refused").alias("refused"),
+        F.sum(F.when(fast, F.col("refused")).otherwise(0)).alias("refused_over_limit"),
+    )
+
+
+def is_poll() -> Column:
+    """Whether a response is an intraday poll: it has no fetch run and asks for the latest day."""
+    return F.col("run_id").isNull() & (F.col("request_range") == "1d")
+
+
+def intraday_poll_completeness(delivered: DataFrame, polled: DataFrame, runs: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per symbol-day, how much of the regular session polls had delivered when the daily fetch began.
+
+    ``delivered`` are bars with delivery and ``polled_at``, the request time if the delivery was
+    a poll; ``polled`` are the symbols that are polled at all. The daily fetch of a date begins
+    with its first try; without any, all polls count.
+    """
+    begins = runs.groupBy(F.col("logical_date").alias("date")).agg(F.min("started_at").alias("begins"))
+    in_time = F.col("polled_at").isNotNull() & (F.col("begins").isNull() | (F.col("polled_at") < F.col("begins")))
+    in_session = F.col("minute").between(SESSION_FIRST_MINUTE, SESSION_LAST_MINUTE)
+    days = (
+        delivered.join(polled.select(F.col("symbol").alias("Ticker")).distinct(), "Ticker", "left_semi")
+        .join(begins, "date", "left")
+        .groupBy("Ticker", "date")
+        .agg(
+            F.count_distinct(F.when(in_time, F.col("delivery"))).alias("polls"),
+            F.count_distinct(F.when(in_time & in_session, F.col("minute"))).alias("minutes"),
+        )
+    )
+    listed = watchlist.select(F.col("symbol").alias("Ticker"), "poll_minutes")
+    return days.join(listed, "Ticker", "left").select(
+        "Ticker", "date", "poll_minutes", "polls", "minutes", (F.col("minutes") / SESSION_MINUTES).alias("share")
+    )

@@ -1,6 +1,6 @@
 """DuckDB statements that state what the operational reports return, used to test them."""
 
-from barflow.operators.clean_sql import RESPONSE_OUTCOMES, SKIP_FAILED_RESPONSES
+from barflow.operators.clean_sql import CONFORM_SCHEMA, RESPONSE_OUTCOMES, SKIP_FAILED_RESPONSES
 
 RUN_RETRY_SUMMARY = """
 SELECT logical_date, count(*) AS tries, arg_max(state, try_number) AS final_state,
@@ -112,3 +112,29 @@ DEDUPE_LANDED_RESPONSES = f"""
 SELECT delivery, run_id, symbol, request_range, requested_at, status, body, error, latency_ms
 FROM ({RESPONSE_OUTCOMES})
 """
+
+REQUEST_RATE_AUDIT = """
+WITH q AS (SELECT DISTINCT delivery, epoch_us(requested_at) AS us, coalesce(status = 429, false) AS refused FROM responses),
+r AS (
+  SELECT us, refused, count(*) OVER (ORDER BY us RANGE BETWEEN 999999 PRECEDING AND CURRENT ROW) AS rate FROM q
+)
+SELECT CAST(make_timestamp(us) AS DATE) AS day, count(*) AS requests, max(rate) AS peak_rate,
+  count(*) FILTER (WHERE rate > 5) AS over_limit, count(*) FILTER (WHERE refused) AS refused,
+  count(*) FILTER (WHERE refused AND rate > 5) AS refused_over_limit
+FROM r GROUP BY day
+"""
+
+INTRADAY_POLL_COMPLETENESS = f"""
+WITH p AS (SELECT DISTINCT delivery, symbol, requested_at FROM responses WHERE run_id IS NULL AND request_range = '1d'),
+b AS (SELECT logical_date, min(started_at) AS begins FROM fetch_runs GROUP BY logical_date),
+c AS (
+  SELECT c0.*, p.delivery AS poll
+  FROM ({CONFORM_SCHEMA}) c0 LEFT JOIN b ON b.logical_date = c0.date
+  LEFT JOIN p ON p.delivery = c0.delivery AND (begins IS NULL OR p.requested_at < begins)
+  WHERE Ticker IN (SELECT symbol FROM p)
+)
+SELECT Ticker, date, any_value(poll_minutes) AS poll_minutes, count(DISTINCT poll) AS polls,
+  count(DISTINCT minute) FILTER (WHERE poll IS NOT NULL AND minute BETWEEN '09:30:00' AND '15:59:00') AS minutes,
+  minutes / 390 AS share
+FROM c LEFT JOIN watchlist ON symbol = Ticker GROUP BY Ticker, date
+"""

@@ -8,7 +8,8 @@ batch's dates; read back a preview.
 
 The skipped responses are returned as a lazy report; computing it parses the failed bodies
 again, so it is left to the caller to run. With a ``report_path`` the ingest stores it itself, in
-the same step as the bars and under the ``load_id`` of this load.
+the same step as the bars and under the ``load_id`` of this load. A ``feed_path`` does the same
+for the stored rows that the load adds or alters.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barflow.operators import clean, dedupe, merge, monitoring
-from barflow.schema import BAR_COLUMNS
+from barflow.schema import BAR_COLUMNS, BAR_DDL
 from barflow.session import new_scratch_dir, run_id
 from barflow.sinks import tables as sink
-from barflow.sinks.upsert import Beside, staged_upsert
+from barflow.sinks.upsert import Beside, Feed, staged_upsert
 from barflow.sources import responses as resp
 from barflow.sources.tables import preview
 
@@ -32,6 +33,8 @@ REPORT_COLUMNS = (
     "delivery bigint, run_id bigint, symbol string, requested_at timestamp, status int, reason string, error string"
 )
 
+FEED_DDL = f"change string, {BAR_DDL}"
+
 
 @dataclass
 class BarStore:
@@ -108,11 +111,12 @@ def ingest(
     record_filter: Column | None = None,
     preview_rows: int = 20,
     report_path: str | None = None,
+    feed_path: str | None = None,
 ) -> IngestResult:
     store.ensure(spark)
-    skipped, load_id, beside = monitoring.skipped_responses_report(responses), run_id(), None
+    skipped, load_id, beside = monitoring.skipped_responses_report(responses), run_id(), []
     if report_path is not None:
-        beside = Beside(skipped.select(F.lit(load_id).alias("load_id"), "*"), report_path, "load_id")
+        beside.append(Beside(skipped.select(F.lit(load_id).alias("load_id"), "*"), report_path, "load_id"))
     batch = materialize_batch(spark, latest_batch(responses, record_filter))
     sink.reload_staging(spark, batch, store.staging_table)
     # The batch holds each key once and no null key part by construction, so the upsert's own
@@ -125,6 +129,7 @@ def ingest(
         validate=False,
         table_name=store.target_table,
         beside=beside,
+        feed=Feed(feed_path, load_id) if feed_path is not None else None,
     )
     target = store.target(spark)
     return IngestResult(
@@ -140,3 +145,8 @@ def stored_report(spark: SparkSession, report_path: str, load_id: str) -> DataFr
     """The report that the load ``load_id`` stored; empty if it skipped no response."""
     report = spark.read.schema(f"{REPORT_COLUMNS}, load_id string").parquet(report_path)
     return report.where(F.col("load_id") == load_id).select("load_id", *report.columns[:-1])
+
+
+def stored_changes(spark: SparkSession, feed_path: str) -> DataFrame:
+    """The stored rows that every load added or altered: load_id, change, the bar columns."""
+    return spark.read.schema(f"{FEED_DDL}, load_id string").parquet(feed_path).select("load_id", "change", *BAR_COLUMNS)

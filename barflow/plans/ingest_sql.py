@@ -4,6 +4,7 @@ The source of a load is the latest delivery per key (``DEDUPE_LATEST_DELIVERY``)
 ``bar_history`` with plain key equality.
 """
 
+from barflow.operators.analytics_sql import DAILY_OHLCV
 from barflow.operators.clean_sql import CLEAN_BARS, DEDUPE_LATEST_DELIVERY
 from barflow.operators.merge_sql import MERGE_UPSERT, TABLE_SCAN, UNION_FEEDS
 from barflow.operators.monitoring_sql import MISSED_RUN_DAYS, WATCHLIST_VALIDATION
@@ -64,3 +65,23 @@ FROM watchlist JOIN days ON date >= added_on
 WHERE active AND symbol NOT IN (SELECT symbol FROM ({WATCHLIST_VALIDATION}))
   AND NOT EXISTS (SELECT 1 FROM stored s WHERE s.Ticker = symbol AND s.date = days.date)
 """
+
+_SAME = " AND ".join(f"s.{c} IS NOT DISTINCT FROM t.{c}" for c in _VALUES)
+_CHANGED = f"bar_history t JOIN s ON {_KEYS_EQUAL} WHERE NOT ({_SAME})"
+
+#: The feed of a load, without its load_id.
+LOAD_CHANGE_FEED = f"""
+WITH s AS (SELECT Ticker, date, minute, {", ".join(_VALUES)} FROM ({DEDUPE_LATEST_DELIVERY}))
+SELECT 'before' AS change, t.* FROM {_CHANGED}
+UNION ALL SELECT 'after', s.* FROM {_CHANGED}
+UNION ALL SELECT 'insert', s.* FROM s WHERE NOT EXISTS (SELECT 1 FROM bar_history t WHERE {_KEYS_EQUAL})
+"""
+
+REFRESH_DAILY_BARS = DAILY_OHLCV.replace("FROM bar_history", f"FROM ({INGEST_BARS})")
+
+WITHDRAW_RUN = _load(
+    _over_responses(
+        "SELECT * FROM responses WHERE run_id IS DISTINCT FROM (SELECT min(run_id) FROM fetch_runs "
+        "WHERE logical_date = DATE '2024-04-02' AND state = 'success')"
+    )
+)

@@ -78,6 +78,7 @@ RESPONSE_COLUMNS = tuple(f.name for f in RESPONSE_SCHEMA.fields)
 # Regular trading session, first and last minute bar of the day.
 SESSION_FIRST_MINUTE = "09:30:00"
 SESSION_LAST_MINUTE = "15:59:00"
+SESSION_MINUTES = 390
 
 # Outcomes of a landed response, in the order they are tested.
 OUTCOME_OK = "ok"

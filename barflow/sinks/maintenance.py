@@ -51,7 +51,7 @@ def remove_repeated_keys(spark: SparkSession, path: str, removed_path: str) -> l
     split_repeated_keys(bars.where(F.col("date").isin(dates))).write.parquet(scratch)
     split = spark.read.parquet(scratch)
     removed = split.select(F.lit(run_id()).alias("repair_id"), *BAR_COLUMNS, F.explode(F.expr("array_repeat(0, removed)")).alias("copy"))
-    rewrite_dates(spark, split.where("kept = 1").select(*BAR_COLUMNS), path, beside=Beside(removed.drop("copy"), removed_path, "repair_id"))
+    rewrite_dates(spark, split.where("kept = 1").select(*BAR_COLUMNS), path, beside=[Beside(removed.drop("copy"), removed_path, "repair_id")])
     return dates
 
 

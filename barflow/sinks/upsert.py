@@ -21,8 +21,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,14 @@ class Beside:
     partition: str
 
 
+@dataclass(frozen=True)
+class Feed:
+    """Where an upsert records the rows that it adds or alters, and the ``load_id`` they carry."""
+
+    path: str
+    load_id: str
+
+
 def pending_root(spark: SparkSession, target_path: str) -> str:
     digest = hashlib.sha1(target_path.encode("utf-8")).hexdigest()[:16]
     return f"{scratch_root(spark)}/barflow/pending/{digest}"
@@ -91,11 +100,18 @@ def _step_path(spark: SparkSession, target_path: str, sequence: str) -> str:
     return f"{pending_root(spark, target_path)}-steps/{digest}"
 
 
-def is_applied(spark: SparkSession, target_path: str, step: Step) -> bool:
-    """Whether the target already holds the step; completes an interrupted rewrite first."""
+def last_step(spark: SparkSession, target_path: str, sequence: str) -> int | None:
+    """Number of the last step of ``sequence`` that the target holds, None if it holds none;
+    completes an interrupted rewrite first."""
     recover(spark, target_path)
-    path = _step_path(spark, target_path, step.sequence)
-    return fs.exists(spark, path) and int(fs.read_text(spark, path)) >= step.number
+    path = _step_path(spark, target_path, sequence)
+    return int(fs.read_text(spark, path)) if fs.exists(spark, path) else None
+
+
+def is_applied(spark: SparkSession, target_path: str, step: Step) -> bool:
+    """Whether the target already holds the step."""
+    last = last_step(spark, target_path, step.sequence)
+    return last is not None and last >= step.number
 
 
 def _swap_in(spark: SparkSession, folder: str, target_path: str, note: dict) -> None:
@@ -104,9 +120,8 @@ def _swap_in(spark: SparkSession, folder: str, target_path: str, note: dict) ->
     The pending folder is already clustered, so a sort within each read split (no shuffle)
     is enough to keep every symbol's rows together and ordered by minute in the target.
     """
-    if note.get("beside"):
-        beside = note["beside"]
-        rows = spark.read.schema(beside["schema"]).parquet(f"{folder}/{BESIDE}")
+    for i, beside in enumerate(note["beside"]):
+        rows = spark.read.schema(beside["schema"]).parquet(f"{folder}/{BESIDE}-{i}")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(beside["partition"]).parquet(beside["path"])
     (
@@ -117,6 +132,10 @@ def _swap_in(spark: SparkSession, folder: str, target_path: str, note: dict) ->
         .partitionBy(note["partition"])
         .parquet(target_path)
     )
+    for name in note["emptied"]:
+        # A dynamic overwrite leaves partitions alone for which there is no row.
+        none = spark.createDataFrame([], note["schema"]).drop(note["partition"])
+        none.write.mode("overwrite").parquet(f"{target_path}/{name}")
     if note.get("step"):
         step = Step(**note["step"])
         fs.write_text(spark, _step_path(spark, target_path, step.sequence), str(step.number))
@@ -134,14 +153,19 @@ def _commit(
     partition: str,
     order: list[str],
     step: Step | None = None,
-    beside: Beside | None = None,
+    beside: Sequence[Beside] = (),
+    dates: Collection[date] = (),
 ) -> None:
-    """Mark this run's pending folder, which holds ``rows``, as ready, swap it in and remove it."""
-    if beside:
-        beside.rows.write.parquet(f"{folder}/{BESIDE}")
+    """Mark this run's pending folder, which holds ``rows``, as ready, swap it in and remove it.
+
+    Partitions of ``dates`` for which there are no rows are emptied."""
+    for i, b in enumerate(beside):
+        b.rows.write.parquet(f"{folder}/{BESIDE}-{i}")
+    filled = set(fs.list_dirs(spark, folder)) if dates else set()
     note = {
         "schema": _ddl(rows),
-        "beside": {"schema": _ddl(beside.rows), "path": beside.path, "partition": beside.partition} if beside else None,
+        "beside": [{"schema": _ddl(b.rows), "path": b.path, "partition": b.partition} for b in beside],
+        "emptied": sorted({f"{partition}={d.isoformat()}" for d in dates} - filled),
         "partition": partition,
         "order": order,
         "step": asdict(step) if step else None,
@@ -166,12 +190,18 @@ def recover(spark: SparkSession, target_path: str) -> list[str]:
 
 
 def rewrite_dates(
-    spark: SparkSession, rows: DataFrame, target_path: str, step: Step | None = None, beside: Beside | None = None
+    spark: SparkSession,
+    rows: DataFrame,
+    target_path: str,
+    step: Step | None = None,
+    beside: Sequence[Beside] = (),
+    dates: Collection[date] = (),
 ) -> None:
-    """Make ``rows`` all that the target holds for their dates, in clustered layout."""
+    """Make ``rows`` all that the target holds for their dates, in clustered layout, and empty
+    those of ``dates`` that have no row."""
     folder = f"{pending_root(spark, target_path)}/{run_id()}"
     clustered_write(rows, folder, mode="errorifexists")
-    _commit(spark, rows, folder, target_path, "date", list(CLUSTER_COLUMNS), step, beside)
+    _commit(spark, rows, folder, target_path, "date", list(CLUSTER_COLUMNS), step, beside, dates)
 
 
 def staged_upsert(
@@ -182,24 +212,29 @@ def staged_upsert(
     validate: bool = True,
     table_name: str | None = None,
     step: Step | None = None,
-    beside: Beside | None = None,
+    beside: Sequence[Beside] = (),
+    feed: Feed | None = None,
 ) -> list:
     """Merge ``source`` into the bar table at ``target_path``; returns the dates rewritten.
 
     ``source`` should be materialized (a table or written files): it is read several times.
-    ``beside`` is stored in the same step, also when the source is empty.
+    ``beside`` is stored in the same step, also when the source is empty, and so are the rows
+    that the merge adds or alters, if there is a ``feed`` for them.
     """
     recover(spark, target_path)
     if validate:
         validate_batch(source)
     dates = sorted(r["date"] for r in source.select("date").distinct().collect())
-    if not dates and beside is None:
+    if not dates and not beside:
         return []
     if fs.exists(spark, target_path):
         current = read_bars(spark, target_path).where(F.col("date").isin(dates))
     else:
         current = spark.createDataFrame([], source.select(*BAR_COLUMNS).schema)
     merged = merge.upsert(current, source, updates=updates, validate=False)
+    if feed is not None:
+        changes = merge.row_changes(current, source).select(F.lit(feed.load_id).alias("load_id"), "*")
+        beside = [*beside, Beside(changes, feed.path, "load_id")]
     rewrite_dates(spark, merged, target_path, step, beside)
     if table_name is not None:
         spark.catalog.recoverPartitions(table_name)
@@ -213,23 +248,29 @@ def replace_keys(
     path: str,
     keys: list[str],
     partition_column: str = "date",
+    replaced: DataFrame | None = None,
+    beside: Sequence[Beside] = (),
 ) -> None:
     """Make the table at ``path`` hold ``updates`` for their keys, keeping all other rows.
 
     Only the partitions that ``updates`` touches are read and rewritten. ``updates`` must hold
-    each key once and should be materialized. An interrupted earlier call is completed first.
+    each key once and should be materialized. With ``replaced``, keys that include those of the
+    updates, its other keys lose their rows; the table is then partitioned by a date. ``beside``
+    is stored in the same step. An interrupted earlier call is completed first.
     """
     recover(spark, path)
     columns = updates.columns
-    parts = [r[partition_column] for r in updates.select(partition_column).distinct().collect()]
-    if not parts:
+    touched = updates if replaced is None else replaced
+    parts = [r[partition_column] for r in touched.select(partition_column).distinct().collect()]
+    if not parts and not beside:
         return
     if fs.exists(spark, path):
         current = spark.read.parquet(path).select(*columns).where(F.col(partition_column).isin(parts))
-        kept = current.join(updates.select(*keys), on=keys, how="left_anti")
+        kept = current.join(touched.select(*keys), on=keys, how="left_anti")
         rows = kept.unionByName(updates)
     else:
         rows = updates
     folder = f"{pending_root(spark, path)}/{run_id()}"
     rows.write.partitionBy(partition_column).parquet(folder)
-    _commit(spark, rows, folder, path, partition_column, keys)
+    emptied = parts if replaced is not None else ()
+    _commit(spark, rows, folder, path, partition_column, keys, beside=beside, dates=emptied)

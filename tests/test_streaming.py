@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from barflow import jobs
+from barflow.plans import replay
 from barflow.plans.ingest_sql import INGEST_BARS
+from barflow.plans.replay import with_batch_order
 from barflow.session import new_scratch_dir
 from barflow.sinks import tables as sink
 from barflow.sources.tables import Tables, read_bars
 from barflow.streaming import streaming_sql
-from barflow.streaming.ingest import incremental_ingest
+from barflow.streaming.ingest import incremental_ingest, replay_runs
 from barflow.testing import assert_same_rows, spark_rows
 
 from conftest import duck, tables_dir
@@ -64,23 +66,41 @@ def test_incremental_ingest_survives_restarts_and_late_copies(spark):
     assert_same_rows(got, want)
 
 
-def test_run_by_run_replay_equals_the_closed_form(spark):
-    from barflow.plans.replay import replay_batch_key
-    from barflow.streaming.ingest import replay_runs
-
+def test_run_by_run_replay_equals_the_one_in_steps(spark):
     scale = "sf0.001"
     t = Tables(spark, tables_dir(scale))
     work = new_scratch_dir(spark, "test")
     landing, target = f"{work}/landing", f"{work}/target"
     sink.clustered_write(t.bar_history, target, mode="errorifexists")
-    keyed = replay_batch_key(t.responses)
-    batches = [r.replay_batch for r in keyed.select("replay_batch", "batch_order").distinct().orderBy("batch_order").collect()]
+    keyed = with_batch_order(t.responses)
+    batches = sorted(r.batch_order for r in keyed.select("batch_order").distinct().collect())
     assert len(batches) > 2
-    for i, b in enumerate(batches):
+    for b in batches:
         # Each scheduled run lands its responses, then the replay runs; the second call after a
         # batch lands resumes where the first stopped.
-        keyed.where(F.col("replay_batch") == b).drop("replay_batch", "batch_order").coalesce(1).write.mode("append").parquet(landing)
+        keyed.where(F.col("batch_order") == b).drop("batch_order").coalesce(1).write.mode("append").parquet(landing)
         replay_runs(spark, landing, target, f"{work}/ck")
     got = spark_rows(read_bars(spark, target))
     assert_same_rows(got, duck(scale).execute(streaming_sql.INCREMENTAL_INGEST_COMPAT).fetchall())
     assert_same_rows(spark_rows(jobs.incremental_ingest_compat(spark, tables_dir(scale))), got)
+
+
+def test_a_stopped_replay_goes_on_after_the_last_step_it_stored(spark, monkeypatch):
+    t, target = Tables(spark, tables_dir("sf0.01")), f"{new_scratch_dir(spark, 'test')}/target"
+    sink.clustered_write(t.bar_history, target, mode="errorifexists")
+    upsert, taken = replay.staged_upsert, []
+
+    def stop_at_third(*args, **options):
+        if len(taken) == 2:
+            raise InterruptedError
+        taken.append(options["step"].number)
+        return upsert(*args, **options)
+
+    with monkeypatch.context() as interrupted:
+        interrupted.setattr(replay, "staged_upsert", stop_at_third)
+        with pytest.raises(InterruptedError):
+            replay.replay(spark, t.responses, target, "test")
+    rest = replay.replay(spark, t.responses, target, "test", steps=1)
+    assert len(rest) == 1 and rest[0] > taken[1] > taken[0]
+    assert replay.replay(spark, t.responses, target, "test") == []
+    assert_same_rows(spark_rows(read_bars(spark, target)), duck("sf0.01").execute(streaming_sql.INCREMENTAL_INGEST_COMPAT).fetchall())
