@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barflow.functions.rows import keep_rows
 from barflow.operators import clean, merge
 from barflow.schema import KEY, VALUE_COLUMNS
 from barflow.session import new_scratch_dir
@@ -32,7 +33,7 @@ def withdraw_run(spark: SparkSession, responses: DataFrame, before: DataFrame, t
     # Whether a delivery is the run's travels with its number, so no join has to tell it.
     sent = F.struct("delivery", of_run.alias("withdrawn")).alias("delivery")
     delivered = clean.clean_records(decode_records(responses.withColumn("delivery", sent)), keep_position=True)
-    delivered = delivered.where(F.coalesce(F.col("date").isin(delivered_dates), F.lit(False)))
+    delivered = keep_rows(delivered.withColumn("_asked", F.coalesce(F.col("date").isin(delivered_dates), F.lit(False))), "_asked")
     withdrawn, order = F.col("delivery.withdrawn"), F.struct("delivery.delivery", "seq")
     latest = delivered.groupBy(*KEY).agg(
         F.max_by(withdrawn, order).alias("withdrawn"),
