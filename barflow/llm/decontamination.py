@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from barflow.llm.buffers import LOWER, SpanHasher, chunks, word_spans
 from barflow.llm.fm_index import FMIndex
-from barflow.llm.stage import with_other_columns
+from barflow.llm.stage import materialize, with_other_columns
 
 #: Item words searched for in one pass over the documents; more items take further passes.
 PASS_WORDS = 2_000_000
@@ -126,6 +126,20 @@ def _merged(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast("array<struct<start:int,end:int>>"), join)
 
 
+def _in_groups(items: DataFrame) -> tuple[DataFrame, int]:
+    """(item_id, text, group) of the different items, and the number of groups, which have about
+    ``PASS_WORDS`` words each."""
+    items = items.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL").distinct()
+    items = materialize(items.withColumn("words", F.regexp_count("text", F.lit(WORD))), "benchmark")
+    groups = max(1, -(-(items.agg(F.sum("words")).first()[0] or 0) // PASS_WORDS))
+    return items.withColumn("group", F.pmod(F.xxhash64("item_id", "text"), F.lit(groups))), groups
+
+
+def _group(items: DataFrame, number: int) -> tuple[list[str], list[str]]:
+    rows = items.where(F.col("group") == number).select("item_id", "text").collect()
+    return [r["item_id"] for r in rows], [r["text"] for r in rows]
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with the benchmark passages that their texts hold.
 
@@ -140,13 +154,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, keep: Sequen
         return with_other_columns(lambda texts: find_leaks(texts, items, window, texts.columns), docs, ("doc_id", "text"))
     added = ("n_words", "n_hit", "item_ids", "leaks")
     keep = [c for c in keep if c not in added]
-    passes, words = [([], [])], 0
-    for item in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        words += len((item["text"] or "").split())
-        if words > PASS_WORDS:
-            passes, words = [*passes, ([], [])], 0
-        passes[-1][0].append(item["item_id"])
-        passes[-1][1].append(item["text"])
+    items, groups = _in_groups(items)
 
     def search_for(ids: list[str], texts: list[str]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,12 +168,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, keep: Sequen
         return run
 
     source = docs.select(*keep, F.col("text").alias("_text"))
-    found = source.mapInArrow(search_for(*passes[0]), T.StructType(source.schema.fields + FOUND))
-    for more in passes[1:]:
+    found = source.mapInArrow(search_for(*_group(items, 0)), T.StructType(source.schema.fields + FOUND))
+    for number in range(1, groups):
+        # Written results no longer need the items of their pass, so only one group is held at a time.
+        found = materialize(found, "leaks")
         earlier = found.select(*keep, "_text", *(F.col(c).alias(f"_{c}") for c in added))
         leaks = _merged(F.concat("_leaks", "leaks"))
         found = (
-            earlier.mapInArrow(search_for(*more), T.StructType(earlier.schema.fields + FOUND))
+            earlier.mapInArrow(search_for(*_group(items, number)), T.StructType(earlier.schema.fields + FOUND))
             .withColumns({"leaks": leaks, "item_ids": F.array_sort(F.array_union("_item_ids", "item_ids"))})
             .withColumn("n_hit", _words_within(F.col("_text"), F.col("leaks")))
             .select(*keep, "_text", *added)
