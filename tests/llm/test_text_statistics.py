@@ -7,8 +7,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from barflow.llm import phrases, search, shingles
+from barflow.llm import phrases, search, shingles, stage
 
 RANDOM = random.Random(5)
 WORDS = ["".join(RANDOM.choice("abcdeé") for _ in range(RANDOM.randint(1, 5))) for _ in range(120)]
@@ -152,3 +153,11 @@ def test_empty_tables_give_empty_results(spark, docs, items):
     assert phrases.collocations(empty).count() == 0
     assert search.rank_documents(empty, queries).count() == 0
     assert search.rank_documents(docs, queries.where("false")).count() == 0
+
+
+def test_rows_without_a_match_stay_out_of_a_join(spark):
+    rows = spark.range(20000).select("id", F.lit("long text").alias("text"))
+    wanted = spark.createDataFrame([(i,) for i in (None, 3, 3, 70, 19999, 50000)], "known long")
+    kept = stage.possible_matches(rows, F.xxhash64("id"), wanted, F.xxhash64("known"))
+    assert kept.columns == ["id", "text"] and {3, 70, 19999} <= {r["id"] for r in kept.collect()} and kept.count() < 20
+    assert stage.possible_matches(rows, F.xxhash64("id"), wanted.limit(0), F.xxhash64("known")).isEmpty()
