@@ -125,6 +125,20 @@ def test_neighbours_reach_nine_tenths_recall(spark):
     assert len(found) == 120 and hits >= 108
 
 
+def test_neighbours_are_found_among_many_copies_and_uneven_lengths(spark):
+    numbers = np.random.default_rng(2)
+    data = numbers.normal(size=(3000, 16)) * np.exp(numbers.normal(size=(3000, 1)))
+    data[1::2] = data[1]  # equal scores, of which the smallest ids count
+    vectors = spark.createDataFrame(list(enumerate(data.tolist())), "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=10).collect()
+    hits = 0
+    for q in range(0, 3000, 50):
+        scores = (data * data[q]).sum(axis=1)
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores, kind="stable")[:10]) & {r["vec_id"] for r in found if r["query_id"] == q})
+    assert len(found) == 600 and hits >= 570
+
+
 def test_page_text_leaves_out_the_site(spark):
     body = "<nav>menu</nav><div id=top>Welcome all</div><div class=x><p>Own&nbsp;text {0} &amp; more<p>second</div><script>var a='</p>'</script>"
     pages = [(i, f"http://a.example/{i}", body.format(i)) for i in range(8)]
