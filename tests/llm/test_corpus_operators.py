@@ -147,6 +147,14 @@ def test_page_text_leaves_out_the_site(spark):
     assert found[3] == "Own text 3 & more second" and found[8] == "" and found[9] == "T one two three"
 
 
+def test_template_parts_of_marked_articles_are_left_out(spark):
+    page = "<div class=x>{1}</div><article><h2>Summary</h2><div class=tools>Print this page</div><p>Own text {0}</p><p>The end</p></article>"
+    pages = [(i, "http://a.example", page.format(i, i)) for i in range(8)]
+    pages += [(i, "http://b.example", page.format(0, i)) for i in range(8, 16)]  # one article on several pages
+    found = {r["page_id"]: r["text"] for r in html_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"Summary Own text {i} The end" if i < 8 else "Summary Print this page Own text 0 The end" for i in range(16)}
+
+
 def test_copies_of_a_page_are_not_its_template(spark):
     page = "<div id=top>Welcome all</div><p>Own text {}</p>"
     pages = [(i, "http://a.example", page.format(max(i, 20))) for i in range(30)]  # 21 copies and 9 others
