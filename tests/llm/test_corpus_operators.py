@@ -125,7 +125,9 @@ def test_neighbours_reach_nine_tenths_recall(spark):
     assert len(found) == 120 and hits >= 108
 
 
-def test_neighbours_are_found_among_many_copies_and_uneven_lengths(spark):
+def test_neighbours_are_found_among_many_copies_and_uneven_lengths(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 500)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 25)
     numbers = np.random.default_rng(2)
     data = numbers.normal(size=(3000, 16)) * np.exp(numbers.normal(size=(3000, 1)))
     data[1::2] = data[1]  # equal scores, of which the smallest ids count
