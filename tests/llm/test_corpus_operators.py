@@ -4,8 +4,10 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -229,6 +231,29 @@ def test_language_model_scores_every_row(docs, rows):
     assert all(r["n_tokens"] == r["n_known"] == len((rows[r["doc_id"]][1] or "").split()) + 1 for r in found)
 
 
+def test_language_model_needs_little_memory_for_large_batches(monkeypatch):
+    monkeypatch.setattr(language_model, "PIECE_BYTES", 1 << 20)
+    monkeypatch.setattr(language_model, "SLICE_TOKENS", 50_000)
+    texts = [sentence(200) for _ in range(1000)]
+    frequent = np.arange(5)
+    model = np.full(8, 1 / 8), np.full((8, 8), 1 / 8), np.full((6 + language_model.CLASSES, 8), 1 / 300)
+
+    def run(copies):
+        batch = pa.RecordBatch.from_arrays([pa.array(texts * copies)], ["text"])
+        results, peaks = [], []
+        for work in (lambda: sum(sum(b["n"].to_pylist()) for b in language_model._count_words(iter([batch]))), lambda: language_model._sum_expected(iter([batch]), frequent, model)):
+            tracemalloc.start()
+            results.append(work())
+            peaks.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+        return batch.nbytes, results, peaks
+
+    (small, (words, counts), least), (large, (more_words, more_counts), most) = run(2), run(16)
+    assert more_words == 8 * words == 16 * 200_000
+    assert more_counts == pytest.approx(8 * counts)
+    assert all(b - a < 2 * (large - small) for a, b in zip(least, most))
+
+
 def test_license_notices_are_found(spark):
     text = f"{sentence(20)}\nReleased under the MIT License.\n{sentence(9)}"
     docs = spark.createDataFrame([(1, text), (2, licenses.NOTICES[1][1].replace("obtain", "get")), (3, "the MIT License"), (4, None)], "doc_id long, text string")
